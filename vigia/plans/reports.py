@@ -79,15 +79,14 @@ def tweeting_authors(tweets: DataFrame, users: DataFrame) -> DataFrame:
     return identities.join(authors, "id", "left_semi")
 
 
+def first_authors_of(identities: DataFrame, k: int | None = 10) -> DataFrame:
+    """The first ``k`` identities ordered by id, name, screen_name, nulls last."""
+    return top_k(identities, k, F.asc_nulls_last("id"), F.asc_nulls_last("name"), F.asc_nulls_last("screen_name"))
+
+
 def first_authors(tweets: DataFrame, users: DataFrame, k: int | None = 10) -> DataFrame:
     """The first ``k`` author identities ordered by id, name, screen_name, nulls last."""
-    return top_k(
-        tweeting_authors(tweets, users),
-        k,
-        F.asc_nulls_last("id"),
-        F.asc_nulls_last("name"),
-        F.asc_nulls_last("screen_name"),
-    )
+    return first_authors_of(tweeting_authors(tweets, users), k)
 
 
 TWEETING_AUTHORS_SQL = """
