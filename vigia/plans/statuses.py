@@ -427,6 +427,33 @@ WHERE rank <= 10
 """
 
 
+_WINDOWS_SQL = """
+WITH o AS (
+  SELECT {time} AS ts, tok AS hashtag FROM (SELECT *, unnest(string_split(text, ' ')) AS tok FROM
+    (SELECT *, {event} AS ts0 FROM statuses) s WHERE text IS NOT NULL) x
+  WHERE starts_with(tok, '#') AND {time} IS NOT NULL),
+w AS (SELECT CAST(epoch(ts) AS BIGINT) - k AS s, hashtag FROM o, range(0, 300) r(k)),
+c AS (SELECT s, hashtag, count(*) AS count FROM w GROUP BY ALL)
+"""
+_COUNTS_SELECT = """
+SELECT timezone('UTC', to_timestamp(s)) AS window_start, timezone('UTC', to_timestamp(s + 300)) AS window_end,
+       hashtag, count {rank} FROM c
+"""
+WINDOW_HASHTAG_COUNTS_SQL = _WINDOWS_SQL.format(time="ts0", event=EVENT_TS_SQL) + _COUNTS_SELECT.format(rank="")
+TRENDING_HASHTAGS_SQL = (
+    _WINDOWS_SQL.format(time="ts0", event=EVENT_TS_SQL)
+    + "SELECT * FROM ("
+    + _COUNTS_SELECT.format(rank=", CAST(row_number() OVER (PARTITION BY s ORDER BY count DESC, hashtag) AS INTEGER) AS rank")
+    + ") r WHERE rank <= 10"
+)
+TRENDING_HASHTAGS_ARRIVAL_SQL = (
+    _WINDOWS_SQL.format(time="date_trunc('second', timezone('UTC', received_at))", event="NULL")
+    + "SELECT * FROM ("
+    + _COUNTS_SELECT.format(rank=", CAST(row_number() OVER (PARTITION BY s ORDER BY count DESC, hashtag) AS INTEGER) AS rank")
+    + ") r WHERE rank <= 10"
+)
+
+
 # -------------------------------------------------------------- cascades
 
 def retweet_cascades(statuses: DataFrame) -> DataFrame:
