@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from vigia.functions.text import hashtags, lexicon_phrases_in, matches_lexicon, mention_handles
 from vigia.functions.time import parse_offset_time, utc_day, utc_hour_start
 from vigia.operators import entities
+from vigia.operators.threads import reply_threads
 from vigia.operators.windows import hashtag_occurrences, rank_in_window, window_counts
 from vigia.plans.reports import top_authors
+from vigia.session import shared_dir
 from vigia.sources.tables import read_statuses
 
 _TS = "try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y')"
@@ -534,3 +536,25 @@ u AS (SELECT DISTINCT "user".id AS id, "user".screen_name AS screen_name FROM m
 SELECT u.screen_name, count(*) AS qty FROM u JOIN m ON m."user".id = u.id
 GROUP BY 1 ORDER BY qty DESC, screen_name ASC NULLS LAST LIMIT 10
 """
+
+
+# ------------------------------------------------------------ reply threads
+
+def run_reply_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """Root, size and depth of every reply thread with at least one reply."""
+    shared_dir(spark)
+    return reply_threads(_statuses(spark, folder))
+
+
+REPLY_THREADS_SQL = """
+WITH RECURSIVE ids AS (SELECT DISTINCT id FROM statuses WHERE id IS NOT NULL),
+par AS (SELECT id AS v, max(in_reply_to_status_id) AS p FROM statuses WHERE id IS NOT NULL GROUP BY id),
+links AS (SELECT v, p FROM par WHERE p > 0 AND p IN (SELECT id FROM ids)),
+walk(v, a, d) AS (
+  SELECT id, id, 0 FROM ids
+  UNION ALL
+  SELECT w.v, l.p, w.d + 1 FROM walk w JOIN links l ON l.v = w.a WHERE w.d < 100000)
+SELECT root_id, count(*) AS size, CAST(max(d) AS INTEGER) AS depth
+FROM (SELECT v, arg_max(a, d) AS root_id, max(d) AS d FROM walk GROUP BY v) r
+GROUP BY root_id HAVING count(*) > 1
+"""
