@@ -61,35 +61,44 @@ def matches_lexicon(text: Column | str, terms: Iterable[str] = LEXICON) -> Colum
 
 
 def padded_words(text: Column | str, word: str = UNICODE_WORD) -> Column:
-    """The words of the lower-cased text joined by single spaces, with a space at each end."""
-    words = F.regexp_extract_all(F.lower(_col(text)), F.lit(word), 0)
-    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    """The words of the lower-cased text joined by single spaces, with a space at each end.
+
+    Every run of non-word characters collapses to one space, which is the
+    same as extracting the words and joining them, in one regex pass.
+    """
+    non_word = "[^" + word[1:-2] + "]+"
+    return F.concat(F.lit(" "), F.regexp_replace(F.lower(_col(text)), non_word, " "), F.lit(" "))
 
 
-def lexicon_phrases_in(text: Column | str, terms: Iterable[str] = LEXICON) -> Column:
-    """Whole-word rule: the entries whose words occur consecutively in the text.
+def lexicon_phrases_in(padded: Column | str, terms: Iterable[str] = LEXICON) -> Column:
+    """Whole-word rule over :func:`padded_words`: the entries whose words occur consecutively.
 
     Returns the occurring entries, distinct and sorted by code point; an empty
     array when none occurs. 'estupro!', '#estupro' and a phrase separated by
-    two spaces match; 'estupros' does not.
+    two spaces match; 'estupros' does not. Pass a column that already holds
+    the padded words, so the regex runs once per row and not once per entry.
     """
-    padded = padded_words(text)
-    occurring = F.filter(
-        lexicon_array(terms), lambda t: F.contains(padded, F.concat(F.lit(" "), t, F.lit(" ")))
-    )
-    return F.array_sort(F.array_distinct(occurring))
+    p = _col(padded)
+    found = [F.when(F.contains(p, F.lit(f" {t} ")), F.lit(t)) for t in terms]
+    return F.array_sort(F.array_distinct(F.array_compact(F.array(*found))))
 
 
-def word_ngrams(text: Column | str, word: str = ASCII_WORD) -> Column:
-    """Distinct terms of a text: each word and each adjacent pair joined by one space.
+def word_list(text: Column | str, word: str = ASCII_WORD) -> Column:
+    """The words of the lower-cased text, in order."""
+    return F.regexp_extract_all(F.lower(_col(text)), F.lit(word), 0)
 
-    The text is lower-cased first; accented letters are not ASCII word
-    characters, so 'assédio' gives 'ass' and 'dio'.
+
+def word_ngrams(words: Column | str, longer_than: int = 0) -> Column:
+    """Distinct terms of a word list: each word and each adjacent pair joined by one space.
+
+    Use :func:`word_list` (ASCII words of the lower-cased text, so 'assédio'
+    gives 'ass' and 'dio') in an earlier projection. Terms of at most
+    ``longer_than`` characters are dropped inside the array, before any row
+    is generated for them.
     """
-    words = F.regexp_extract_all(F.lower(_col(text)), F.lit(word), 0)
-    following = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-    pairs = F.filter(
-        F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b)),
-        lambda p: p.isNotNull(),
-    )
-    return F.array_distinct(F.concat(words, pairs))
+    w = _col(words)
+    following = F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0)))
+    pairs = F.zip_with(w, following, lambda a, b: F.concat(a, F.lit(" "), b))
+    terms = F.concat(w, pairs)
+    keep = (lambda t: t.isNotNull() & (F.length(t) > longer_than)) if longer_than > 0 else (lambda t: t.isNotNull())
+    return F.array_distinct(F.filter(terms, keep))

@@ -1,0 +1,19 @@
+"""Spreading CPU-heavy row work over every core.
+
+A Parquet row group cannot be split, so a small table may scan as a single
+task, and a costly per-row step (tokenizing, n-grams, window expansion)
+would then run on one core. When a frame has fewer partitions than the
+cluster has cores, a round-robin repartition spreads it first; a large input
+already has more partitions than cores and is left untouched.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

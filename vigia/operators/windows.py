@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigia.functions.text import hashtags
+from vigia.operators.parallel import spread
 
 
 def hashtag_occurrences(statuses: DataFrame, time_col: Column) -> DataFrame:
@@ -37,9 +38,10 @@ def window_counts(occurrences: DataFrame, length_seconds: int = 300, slide_secon
     epoch = F.unix_seconds("ts")
     pane = (epoch - F.pmod(epoch, F.lit(slide_seconds))).alias("pane")
     panes = occurrences.groupBy(pane, "hashtag").agg(F.count(F.lit(1)).alias("n"))
+    panes = spread(panes)
     starts = F.sequence(F.col("pane") - F.lit(span), F.col("pane"), F.lit(slide_seconds))
-    spread = panes.select(F.explode(starts).alias("start"), "hashtag", "n")
-    windows = spread.groupBy("start", "hashtag").agg(F.sum("n").alias("count"))
+    covered = panes.select(F.explode(starts).alias("start"), "hashtag", "n")
+    windows = covered.groupBy("start", "hashtag").agg(F.sum("n").alias("count"))
     return windows.select(
         F.timestamp_seconds("start").alias("window_start"),
         F.timestamp_seconds(F.col("start") + F.lit(length_seconds)).alias("window_end"),

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigia.functions.text import hashtags, lexicon_phrases_in, matches_lexicon, mention_handles
+from vigia.functions.text import hashtags, lexicon_phrases_in, matches_lexicon, mention_handles, padded_words
 from vigia.functions.time import parse_offset_time, utc_day, utc_hour_start
 from vigia.operators import entities
 from vigia.operators.threads import reply_threads
@@ -245,14 +245,16 @@ def run_language_mix_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def lexicon_phrase_matches(statuses: DataFrame) -> DataFrame:
     """Distinct ids whose text holds a lexicon entry as whole words, with the entries found."""
-    found = statuses.where(F.col("id").isNotNull()).select("id", F.explode(lexicon_phrases_in("text")).alias("term"))
+    padded = statuses.where(F.col("id").isNotNull()).select("id", padded_words("text").alias("p"))
+    found = padded.select("id", F.explode(lexicon_phrases_in("p")).alias("term"))
     return found.groupBy("id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
 
 
 def lexicon_term_daily(statuses: DataFrame) -> DataFrame:
     """Distinct statuses per UTC day mentioning each lexicon entry as whole words."""
     timed = with_event_time(statuses).where(F.col("ts").isNotNull())
-    found = timed.select("id", utc_day("ts").alias("day"), F.explode(lexicon_phrases_in("text")).alias("term"))
+    padded = timed.select("id", utc_day("ts").alias("day"), padded_words("text").alias("p"))
+    found = padded.select("id", "day", F.explode(lexicon_phrases_in("p")).alias("term"))
     return found.groupBy("day", "term").agg(F.count_distinct("id").alias("statuses"))
 
 

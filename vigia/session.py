@@ -30,10 +30,17 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "vigia") -> SparkSession:
-    """Create (or return) a session with the vigia defaults."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "vigia", driver_memory: str = "16g"
+) -> SparkSession:
+    """Create (or return) a session with the vigia defaults.
+
+    In local mode the driver JVM runs every task, so it gets ``driver_memory``.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
