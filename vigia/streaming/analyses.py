@@ -1,8 +1,8 @@
 """Stateful analyses of the status stream.
 
 * trending hashtags: counts in sliding event-time windows, emitted once per
-  window when the watermark passes its end (append mode) and ranked inside
-  the micro-batch, where each closed window arrives whole;
+  window when the watermark passes it (append mode) and ranked inside the
+  micro-batch, where each closed window arrives whole;
 * running author volume and hourly matches: update-mode aggregations over
   deduplicated ids, written as an update log whose newest row per key is the
   current value;
@@ -77,14 +77,41 @@ def _start(df: DataFrame, mode: str, checkpoint: str, trigger: str | None, batch
 
 # ------------------------------------------------------------ trending
 
-def trending_counts(statuses: DataFrame, time_col, lateness: str, length: str, slide: str) -> DataFrame:
-    """Streaming (window, hashtag) counts; the watermark sits on the status time, before hashtags
-    are extracted, so every status (with or without hashtags) moves event time forward."""
+def trending_counts(statuses: DataFrame, time_col, lateness: str, length_seconds: int, slide_seconds: int) -> DataFrame:
+    """Streaming (window_start, window_end, hashtag, count) over sliding windows.
+
+    Every hashtag occurrence is spread over the starts of the windows that
+    contain it with one generated sequence, and the aggregation is keyed by
+    the window start, which carries the watermark. Each status also yields
+    one marker row dated at its own time, so statuses without hashtags move
+    event time forward too; the markers are dropped after the watermark (the
+    filter names the window start, which keeps it above the watermark node).
+    """
+    if length_seconds % slide_seconds:
+        raise ValueError("the window length must be a whole multiple of the slide")
     timed = statuses.select(time_col.alias("ts"), "text").where(F.col("ts").isNotNull())
-    tags = timed.withWatermark("ts", lateness).select("ts", F.explode(hashtags("text")).alias("hashtag"))
-    counts = tags.groupBy(F.window("ts", length, slide).alias("w"), "hashtag").agg(F.count(F.lit(1)).alias("count"))
+    epoch = F.unix_seconds("ts")
+    pane = epoch - F.pmod(epoch, F.lit(slide_seconds))
+    starts = F.sequence(pane - F.lit(length_seconds - slide_seconds), pane, F.lit(slide_seconds))
+    cells = F.flatten(
+        F.transform(
+            hashtags("text"),
+            lambda tag: F.transform(starts, lambda start: F.struct(start.alias("s"), tag.alias("h"))),
+        )
+    )
+    marker = F.array(F.struct(pane.alias("s"), F.lit(None).cast("string").alias("h")))
+    rows = timed.select(F.explode(F.concat(cells, marker)).alias("c")).select(
+        F.timestamp_seconds("c.s").alias("window_start"), F.col("c.h").alias("hashtag")
+    )
+    tagged = rows.withWatermark("window_start", lateness).where(
+        F.col("hashtag").isNotNull() | F.col("window_start").isNull()
+    )
+    counts = tagged.groupBy("window_start", "hashtag").agg(F.count(F.lit(1)).alias("count"))
     return counts.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "hashtag", "count"
+        "window_start",
+        (F.col("window_start") + F.expr(f"INTERVAL {length_seconds} SECONDS")).alias("window_end"),
+        "hashtag",
+        "count",
     )
 
 
@@ -94,22 +121,24 @@ def start_trending(
     out: str,
     checkpoint: str,
     lateness: str,
-    length: str = "300 seconds",
-    slide: str = "1 second",
+    length_seconds: int = 300,
+    slide_seconds: int = 1,
     k: int = 10,
     by_arrival: bool = False,
     trigger: str | None = "1 second",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Rank the top ``k`` hashtags of every closed window.
+    """Rank the top ``k`` hashtags of every closed window, writing each window once.
 
-    A window closes when the watermark (latest event time minus
-    ``lateness``) passes its end; rows later than that are dropped by
-    Spark, so ``lateness`` must cover the latest arrival to count.
+    A window start is final when the watermark (latest event time minus
+    ``lateness``) passes it; rows later than that are dropped by Spark, so
+    ``lateness`` must cover the largest arrival delay plus one window length
+    for every row to count. Append mode hands each closed window to the
+    batch function whole, where it is ranked and written.
     """
     statuses = status_stream(spark, source, max_files_per_trigger)
     time_col = F.col("received_at") if by_arrival else parse_offset_time("created_at")
-    counts = trending_counts(statuses, time_col, lateness, length, slide)
+    counts = trending_counts(statuses, time_col, lateness, length_seconds, slide_seconds)
 
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(rank_in_window(batch, k), out, batch_id)
