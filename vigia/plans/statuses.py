@@ -203,14 +203,13 @@ def match_rate_by_hour(statuses: DataFrame) -> DataFrame:
 
 
 MATCH_RATE_BY_HOUR_SQL = f"""
-WITH f AS (
-  SELECT id, arg_min(date_trunc('hour', ts), received_at) AS hour_start,
-         arg_min(coalesce({_MATCH_SQL}, false), received_at) AS hit
+WITH g AS (
+  SELECT id, arg_min({{'h': date_trunc('hour', ts), 'm': coalesce({_MATCH_SQL}, false)}}, received_at) AS f
   FROM (SELECT *, {EVENT_TS_SQL} AS ts FROM statuses) s
   WHERE ts IS NOT NULL AND id IS NOT NULL GROUP BY id)
-SELECT hour_start, count(*) AS statuses, count(*) FILTER (WHERE hit) AS matching,
-       count(*) FILTER (WHERE hit) / count(*) AS share
-FROM f GROUP BY hour_start
+SELECT f.h AS hour_start, count(*) AS statuses, count(*) FILTER (WHERE f.m) AS matching,
+       count(*) FILTER (WHERE f.m) / count(*) AS share
+FROM g GROUP BY f.h
 """
 
 
@@ -228,12 +227,12 @@ def language_mix_by_day(statuses: DataFrame) -> DataFrame:
 
 
 LANGUAGE_MIX_BY_DAY_SQL = f"""
-WITH f AS (
-  SELECT id, arg_min(CAST(ts AS DATE), received_at) AS day, arg_min(lang, received_at) AS lang
+WITH g AS (
+  SELECT id, arg_min({{'d': CAST(ts AS DATE), 'l': lang}}, received_at) AS f
   FROM (SELECT *, {EVENT_TS_SQL} AS ts FROM statuses) s
   WHERE ts IS NOT NULL AND id IS NOT NULL GROUP BY id)
-SELECT day, lang, count(*) AS statuses, count(*) / sum(count(*)) OVER (PARTITION BY day) AS share
-FROM f GROUP BY day, lang
+SELECT f.d AS day, f.l AS lang, count(*) AS statuses, count(*) / sum(count(*)) OVER (PARTITION BY f.d) AS share
+FROM g GROUP BY f.d, f.l
 """
 
 
@@ -310,7 +309,7 @@ WITH t AS (
   FROM (SELECT *, {EVENT_TS_SQL} AS ts FROM statuses) s WHERE ts IS NOT NULL AND text IS NOT NULL),
 h AS (SELECT * FROM t WHERE starts_with(tok, '#'))
 SELECT tok AS hashtag, min(ts) AS first_at,
-       arg_min(id, (ts, id)) AS first_id, arg_min(user_id, (ts, id)) AS first_user_id,
+       arg_min({{'i': id, 'u': user_id}}, (ts, id)).i AS first_id, arg_min({{'i': id, 'u': user_id}}, (ts, id)).u AS first_user_id,
        count(DISTINCT id) AS statuses, count(DISTINCT user_id) AS users
 FROM h GROUP BY tok
 """

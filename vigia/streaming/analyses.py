@@ -3,12 +3,12 @@
 * trending hashtags: counts in sliding event-time windows, emitted once per
   window when the watermark passes it (append mode) and ranked inside the
   micro-batch, where each closed window arrives whole;
-* running author volume and hourly matches: update-mode aggregations over
-  deduplicated ids, written as an update log whose newest row per key is the
-  current value;
+* running author volume and hourly matches: update-mode aggregations keyed
+  so that a replay changes nothing, written as an update log whose newest
+  row per key is the current value;
 * deduplicated statuses: first arrival of each id, to an exactly-once file sink;
-* author sessions: session windows over deduplicated statuses, complete mode,
-  so a row counts however late it arrives.
+* author sessions: session windows over each author's distinct statuses,
+  complete mode, so a row counts however late it arrives.
 
 Every query keeps its offsets and state in its checkpoint folder and resumes
 from it after a stop.
@@ -39,7 +39,7 @@ _MATCH = (
 )
 
 STREAM_AUTHOR_VOLUME_SQL = f"""
-SELECT "user".id AS user_id, arg_max("user".screen_name, (received_at, id)) AS screen_name,
+SELECT "user".id AS user_id, arg_max({{'n': "user".screen_name}}, (received_at, id)).n AS screen_name,
        count(DISTINCT id) AS statuses
 FROM statuses WHERE id IS NOT NULL AND {_MATCH} AND "user".id IS NOT NULL GROUP BY 1
 """
@@ -51,9 +51,9 @@ WHERE id IS NOT NULL AND {_MATCH} AND ts IS NOT NULL GROUP BY 1
 """
 
 STREAM_DEDUP_STATUSES_SQL = """
-SELECT id, timezone('UTC', min(received_at)) AS received_at, arg_min(created_at, received_at) AS created_at,
-       arg_min("user".id, received_at) AS user_id, arg_min(text, received_at) AS text
-FROM statuses WHERE id IS NOT NULL GROUP BY id
+SELECT id, timezone('UTC', f.r) AS received_at, f.c AS created_at, f.u AS user_id, f.t AS text FROM (
+  SELECT id, arg_min({'r': received_at, 'c': created_at, 'u': "user".id, 't': text}, received_at) AS f
+  FROM statuses WHERE id IS NOT NULL GROUP BY id) d
 """
 
 AUTHOR_SESSIONS_SQL = f"""
@@ -152,27 +152,31 @@ def read_trending(spark: SparkSession, out: str) -> DataFrame:
 
 # ----------------------------------------------------- running aggregates
 
-def _distinct_matching(statuses: DataFrame, terms: Iterable[str]) -> DataFrame:
-    kept = statuses.where(F.col("id").isNotNull() & matches_lexicon("text", tuple(terms)))
-    return kept.dropDuplicates(["id"])
-
-
 def start_author_volume(
     spark: SparkSession, source: str, out: str, checkpoint: str, terms: Iterable[str] = LEXICON,
     trigger: str | None = "30 seconds", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Running count of distinct matching statuses per author, with the latest screen name."""
-    distinct = _distinct_matching(status_stream(spark, source, max_files_per_trigger), terms)
-    per_author = distinct.where(F.col("user.id").isNotNull()).groupBy(F.col("user.id").alias("user_id")).agg(
-        F.count(F.lit(1)).alias("statuses"),
-        F.max(F.struct("received_at", "id", F.col("user.screen_name").alias("screen_name"))).alias("last"),
+    """Running distinct matching statuses per author, with the latest screen name.
+
+    State is keyed by (author, status id) and keeps the latest observation of
+    that pair, so a replay changes nothing and every author's row count is its
+    number of distinct statuses; the per-author totals are a partial-aggregated
+    roll-up of that log (:func:`read_author_volume`), never one growing set
+    per author.
+    """
+    statuses = status_stream(spark, source, max_files_per_trigger)
+    kept = statuses.where(F.col("id").isNotNull() & F.col("user.id").isNotNull() & matches_lexicon("text", tuple(terms)))
+    pairs = kept.groupBy(F.col("user.id").alias("user_id"), "id").agg(
+        F.max(F.struct("received_at", "id", F.col("user.screen_name").alias("screen_name"))).alias("last")
     )
-    rows = per_author.select("user_id", F.col("last.screen_name").alias("screen_name"), "statuses")
+    rows = pairs.select("user_id", "id", "last")
     return _start(rows, "update", checkpoint, trigger, lambda b, i: write_batch(b, out, i))
 
 
 def read_author_volume(spark: SparkSession, out: str) -> DataFrame:
-    return read_latest(spark, out, ["user_id"]).select("user_id", "screen_name", "statuses")
+    pairs = read_latest(spark, out, ["user_id", "id"])
+    totals = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("statuses"), F.max("last").alias("last"))
+    return totals.select("user_id", F.col("last.screen_name").alias("screen_name"), "statuses")
 
 
 def start_hourly_matches(
@@ -180,11 +184,12 @@ def start_hourly_matches(
     trigger: str | None = "30 seconds", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running count of distinct matching statuses per UTC hour of event time."""
-    distinct = _distinct_matching(status_stream(spark, source, max_files_per_trigger), terms)
-    timed = distinct.select(utc_hour_start(parse_offset_time("created_at")).alias("hour_start")).where(
+    statuses = status_stream(spark, source, max_files_per_trigger)
+    kept = statuses.where(F.col("id").isNotNull() & matches_lexicon("text", tuple(terms)))
+    timed = kept.select("id", utc_hour_start(parse_offset_time("created_at")).alias("hour_start")).where(
         F.col("hour_start").isNotNull()
     )
-    rows = timed.groupBy("hour_start").agg(F.count(F.lit(1)).alias("statuses"))
+    rows = timed.dropDuplicates(["hour_start", "id"]).groupBy("hour_start").agg(F.count(F.lit(1)).alias("statuses"))
     return _start(rows, "update", checkpoint, trigger, lambda b, i: write_batch(b, out, i))
 
 
@@ -229,7 +234,7 @@ def start_sessions(
     timed = statuses.select("id", F.col("user.id").alias("user_id"), parse_offset_time("created_at").alias("ts"))
     timed = timed.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull() & F.col("id").isNotNull())
     window_gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
-    sessions = timed.dropDuplicates(["id"]).groupBy("user_id", F.session_window("ts", window_gap).alias("s")).agg(
+    sessions = timed.dropDuplicates(["user_id", "id", "ts"]).groupBy("user_id", F.session_window("ts", window_gap).alias("s")).agg(
         F.count(F.lit(1)).alias("statuses")
     )
     rows = sessions.select(
