@@ -6,8 +6,9 @@ counts, so every status finds its root and depth in O(log depth) rounds, each
 one join. Parent chains that close into a cycle never reach a root; they are
 found after the rounds that suffice for any acyclic chain, each cycle is
 broken at its smallest id (which becomes the root) by the same doubling with
-a running minimum, and the remainder is ranked again. Rounds are checkpointed
-to cut the lineage.
+a running minimum, and the remainder is ranked again. Every round is written
+as a table in the shared folder and read back, which cuts the lineage and
+lets a lost executor cost one round.
 """
 
 from __future__ import annotations
@@ -17,6 +18,14 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigia.session import run_dir
+
+
+def _written(df: DataFrame) -> DataFrame:
+    path = run_dir(df.sparkSession, "reply-threads-round")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
 
 def reply_parents(statuses: DataFrame) -> DataFrame:
     """(v, p): every distinct id with its parent, or p null when it has none in the table."""
@@ -29,12 +38,14 @@ def reply_parents(statuses: DataFrame) -> DataFrame:
 
 def _jump(links: DataFrame, rounds: int) -> DataFrame:
     """(v, a, d, done): after ``rounds`` doublings, a is the root and d the depth of every done v."""
-    state = links.select(
-        "v",
-        F.coalesce("p", "v").alias("a"),
-        F.when(F.col("p").isNull(), 0).otherwise(1).alias("d"),
-        F.col("p").isNull().alias("done"),
-    ).checkpoint()
+    state = _written(
+        links.select(
+            "v",
+            F.coalesce("p", "v").alias("a"),
+            F.when(F.col("p").isNull(), 0).otherwise(1).alias("d"),
+            F.col("p").isNull().alias("done"),
+        )
+    )
     for _ in range(rounds):
         if state.where(~F.col("done")).limit(1).count() == 0:
             break
@@ -45,7 +56,7 @@ def _jump(links: DataFrame, rounds: int) -> DataFrame:
             F.when(F.col("done"), F.col("d")).otherwise(F.col("d") + F.col("d2")).alias("d"),
             (F.col("done") | F.col("done2")).alias("done"),
         )
-        state = moved.checkpoint()
+        state = _written(moved)
     return state
 
 
@@ -56,27 +67,27 @@ def _cycle_minimum(links: DataFrame, rounds: int) -> DataFrame:
     doublings each one's far ancestor lies on its cycle, and doubling with a
     running minimum then covers every cycle whole.
     """
-    far = links.select("v", F.col("p").alias("j")).checkpoint()
+    far = _written(links.select("v", F.col("p").alias("j")))
     for _ in range(rounds):
         step = far.select(F.col("v").alias("j"), F.col("j").alias("j2"))
-        far = far.join(step, "j").select("v", F.col("j2").alias("j")).checkpoint()
+        far = _written(far.join(step, "j").select("v", F.col("j2").alias("j")))
     on_cycle = far.select(F.col("j").alias("v")).distinct()
-    span = links.join(on_cycle, "v").select("v", F.col("p").alias("j"), F.least("v", "p").alias("m")).checkpoint()
+    span = _written(links.join(on_cycle, "v").select("v", F.col("p").alias("j"), F.least("v", "p").alias("m")))
     for _ in range(rounds):
         step = span.select(F.col("v").alias("j"), F.col("j").alias("j2"), F.col("m").alias("m2"))
-        span = span.join(step, "j").select("v", F.col("j2").alias("j"), F.least("m", "m2").alias("m")).checkpoint()
+        span = _written(span.join(step, "j").select("v", F.col("j2").alias("j"), F.least("m", "m2").alias("m")))
     return span.select(F.col("v").alias("c"), "m")
 
 
 def reply_threads(statuses: DataFrame) -> DataFrame:
     """One row per root with at least one reply below it: (root_id, size, depth)."""
-    links = reply_parents(statuses).checkpoint()
+    links = _written(reply_parents(statuses))
     n = links.count()
     rounds = max(1, math.ceil(math.log2(max(n, 2)))) + 1
     state = _jump(links, rounds)
     stuck = state.where(~F.col("done")).select("v")
     if stuck.limit(1).count() > 0:
-        cyclic = links.join(stuck, "v")
+        cyclic = _written(links.join(stuck, "v"))
         minimum = _cycle_minimum(cyclic, rounds)
         heads = minimum.where(F.col("c") == F.col("m")).select(F.col("c").alias("v"), F.lit(True).alias("head"))
         broken = cyclic.join(heads, "v", "left").select(
