@@ -15,7 +15,8 @@ from vigia.plans import graph as P
     [
         "handle_index", "mention_edges", "in_degrees", "out_degrees", "influencer_degrees",
         "influenced_degrees", "mention_reciprocity", "graph_vertices", "property_graph_vertices",
-        "influence_vs_reach", "co_mentioned_pairs",
+        "influence_vs_reach", "co_mentioned_pairs", "degree_report_lines", "mention_triangles",
+        "mention_components", "mention_hops_from_top_author",
     ],
 )
 def test_against_sql(spark, folder, duck, name):

@@ -3,9 +3,12 @@
 import collections
 import re
 
+import pytest
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tests.conftest import assert_same
 from vigia.plans import graph as graph_plans
 from vigia.plans import ingest, reports
 from vigia.schemas import TWEET_SCHEMA, USER_SCHEMA
@@ -207,3 +210,12 @@ def test_roundtrip_odd_strings(spark):
         write_delimited(df, out, quote_all=quote_all)
         back = read_delimited(spark, out, TWEET_SCHEMA)
         assert collections.Counter(map(tuple, back.collect())) == collections.Counter(map(tuple, df.collect()))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["ingest_tweets_strict", "tweet_line_rejects", "ingest_users_strict", "user_line_rejects",
+     "delimited_roundtrip", "places_csv_roundtrip"],
+)
+def test_against_sql(spark, folder, duck, name):
+    assert_same(getattr(ingest, "run_" + name)(spark, folder), duck, getattr(ingest, name.upper() + "_SQL"))

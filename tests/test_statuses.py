@@ -17,6 +17,7 @@ STATUS_SQL = [
     "duplicate_status_report", "user_latest_snapshot", "screen_name_history", "author_daily_activity",
     "late_statuses", "match_rate_by_hour", "language_mix_by_day", "hashtag_counts", "hashtag_first_seen",
     "hashtag_cooccurrence", "emerging_hashtags", "retweet_cascades", "window_top_hashtags_batch",
+    "lexicon_phrase_matches", "lexicon_term_daily", "reply_threads",
 ]
 POST_SQL = ["post_event_times", "hourly_volume_by_date", "validate_collected_tweets", "post_kind_by_author",
             "place_dimension", "country_volume"]

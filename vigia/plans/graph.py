@@ -121,6 +121,42 @@ SELECT d.id, v.screen_name, d.in_degree, v.followers_count,
             ELSE d.in_degree * 1000.0 / v.followers_count END AS mentions_per_1k_followers
 FROM d LEFT JOIN v ON v.id = d.id
 """
+DEGREE_REPORT_LINES_SQL = f"""
+SELECT 'influencers' AS section,
+       CAST(row_number() OVER (ORDER BY degree DESC, screen_name ASC NULLS LAST) AS INTEGER) AS rank,
+       coalesce(screen_name, 'null') || ' influences ' || CAST(degree AS VARCHAR) AS line
+FROM ({TOP_INFLUENCERS_SQL}) i
+UNION ALL
+SELECT 'influenced' AS section,
+       CAST(row_number() OVER (ORDER BY degree DESC, screen_name ASC NULLS LAST) AS INTEGER) AS rank,
+       coalesce(screen_name, 'null') || ' is influencied by ' || CAST(degree AS VARCHAR) AS line
+FROM ({TOP_INFLUENCED_SQL}) o
+"""
+_LINKS_SQL = """,
+l AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM edges WHERE src <> dst)
+"""
+MENTION_TRIANGLES_SQL = "WITH " + _INDEX_SQL + _LINKS_SQL + """,
+v AS (SELECT a AS id FROM l UNION SELECT b FROM l),
+t AS (SELECT x.a AS p, x.b AS q, y.b AS r FROM l x JOIN l y ON x.a = y.a AND x.b < y.b
+      JOIN l z ON z.a = x.b AND z.b = y.b),
+c AS (SELECT p AS id FROM t UNION ALL SELECT q FROM t UNION ALL SELECT r FROM t)
+SELECT v.id, count(c.id) AS triangles FROM v LEFT JOIN c ON c.id = v.id GROUP BY v.id
+"""
+MENTION_COMPONENTS_SQL = "WITH RECURSIVE " + _INDEX_SQL + _LINKS_SQL + """,
+arcs AS (SELECT a, b FROM l UNION ALL SELECT b, a FROM l),
+v AS (SELECT src AS id FROM edges UNION SELECT dst FROM edges),
+r(id, reach) AS (SELECT id, id FROM v UNION SELECT r.id, arcs.b FROM r JOIN arcs ON arcs.a = r.reach),
+c AS (SELECT id, min(reach) AS component_id FROM r GROUP BY id)
+SELECT id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM c
+"""
+MENTION_HOPS_FROM_TOP_AUTHOR_SQL = "WITH RECURSIVE " + _INDEX_SQL + """,
+top AS (SELECT user_id FROM tweets WHERE user_id IS NOT NULL GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1),
+n AS (SELECT count(*) AS k FROM (SELECT src FROM edges UNION SELECT dst FROM edges) x),
+arcs AS (SELECT DISTINCT src, dst FROM edges),
+r(id, hops) AS (SELECT user_id, 0 FROM top
+                UNION SELECT arcs.dst, r.hops + 1 FROM r JOIN arcs ON arcs.src = r.id WHERE r.hops < (SELECT k FROM n))
+SELECT id, CAST(min(hops) AS INTEGER) AS hops FROM r GROUP BY id
+"""
 CO_MENTIONED_PAIRS_SQL = """
 WITH idx AS (SELECT '@' || lower(screen_name) AS handle, max(id) AS id FROM users
              WHERE id IS NOT NULL AND screen_name IS NOT NULL GROUP BY 1),

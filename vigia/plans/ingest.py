@@ -21,6 +21,37 @@ from vigia.sources.store import store_report
 from vigia.sources.tables import read_table
 
 
+def _strict_sql(table: str, schema) -> tuple[str, str]:
+    """(accepted rows, rejected lines) of the strict rules, as DuckDB SQL over ``table``."""
+    n = len(schema.fields)
+    values, checks = [], []
+    for i, f in enumerate(schema.fields, start=1):
+        raw = f"f[{i}]"
+        if f.dataType.simpleString() == "string":
+            values.append(f"{raw} AS {f.name}")
+            continue
+        trimmed = f"regexp_replace({raw}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+        if f.dataType.simpleString() == "boolean":
+            values.append(f"CASE WHEN {trimmed} = '' THEN false ELSE lower({trimmed}) = 'true' END AS {f.name}")
+            checks.append(f"({trimmed} = '' OR lower({trimmed}) IN ('true', 'false'))")
+        else:
+            sql_type = "BIGINT" if f.dataType.simpleString() == "bigint" else "INTEGER"
+            cast = f"TRY_CAST({trimmed} AS {sql_type})"
+            values.append(f"CASE WHEN {trimmed} = '' THEN 0 ELSE {cast} END::{sql_type} AS {f.name}")
+            checks.append(f"({trimmed} = '' OR (regexp_full_match({trimmed}, '[+-]?[0-9]+') AND {cast} IS NOT NULL))")
+    split = f"""(SELECT path, line, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM {table})"""
+    reason = f"CASE WHEN len(f) < {n} THEN 'short' WHEN NOT ({' AND '.join(checks)}) THEN 'bad_value' END"
+    accepted = f"SELECT {', '.join(values)} FROM {split} s WHERE ({reason}) IS NULL"
+    rejected = f"SELECT path, line, reason FROM (SELECT path, line, {reason} AS reason FROM {split} s) r WHERE reason IS NOT NULL"
+    return accepted, rejected
+
+
+INGEST_TWEETS_STRICT_SQL, TWEET_LINE_REJECTS_SQL = _strict_sql("tweet_lines", TWEET_SCHEMA)
+INGEST_USERS_STRICT_SQL, USER_LINE_REJECTS_SQL = _strict_sql("user_lines", USER_SCHEMA)
+DELIMITED_ROUNDTRIP_SQL = "SELECT * FROM tweets"
+PLACES_CSV_ROUNDTRIP_SQL = "SELECT * FROM places"
+
+
 def _lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name).select("path", "line")
 

@@ -257,6 +257,20 @@ def lexicon_term_daily(statuses: DataFrame) -> DataFrame:
     return found.groupBy("day", "term").agg(F.count_distinct("id").alias("statuses"))
 
 
+_PHRASES_SQL = f"""
+p AS (SELECT id, ts, ' ' || regexp_replace(lower(text), '[^\\p{{L}}\\p{{M}}\\p{{N}}_]+', ' ', 'g') || ' ' AS w
+      FROM (SELECT *, {EVENT_TS_SQL} AS ts FROM statuses) s WHERE id IS NOT NULL AND text IS NOT NULL),
+t AS (SELECT unnest({_LEXICON_SQL}) AS term),
+m AS (SELECT DISTINCT p.id, p.ts, t.term FROM p JOIN t ON contains(p.w, ' ' || t.term || ' '))
+"""
+LEXICON_PHRASE_MATCHES_SQL = "WITH " + _PHRASES_SQL + """
+SELECT id, list_sort(list(DISTINCT term)) AS terms FROM m GROUP BY id
+"""
+LEXICON_TERM_DAILY_SQL = "WITH " + _PHRASES_SQL + """
+SELECT CAST(ts AS DATE) AS day, term, count(DISTINCT id) AS statuses FROM m WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def run_lexicon_phrase_matches(spark: SparkSession, folder: str) -> DataFrame:
     return lexicon_phrase_matches(_statuses(spark, folder))
 
