@@ -1,4 +1,4 @@
-"""Raw export lines: both readers against plain-Python reference parsers, and the jobs."""
+"""Raw export lines: both readers against plain-Python parsers written from the rules, and the jobs."""
 
 import collections
 import re

@@ -30,7 +30,7 @@ from vigia.sources.tables import read_statuses
 
 _TS = "try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y')"
 _VALID = r"regexp_matches(created_at, '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) \S{3} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$')"
-# Event time in DuckDB for the reference SQL: the parsed instant as UTC wall time.
+# Event time in DuckDB for the check SQL: the parsed instant as UTC wall time.
 EVENT_TS_SQL = f"CASE WHEN {_VALID} THEN timezone('UTC', try_cast({_TS} AS TIMESTAMPTZ)) END"
 _LEXICON_SQL = (
     "['maria da penha', 'assédio', 'feminicídio', 'violência doméstica', 'violência sexual', "
