@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vigia.functions.text import handle_of, mention_handles
 from vigia.schemas import USER_COLUMNS
+from vigia.session import shared_dir
 
 
 def handle_index(users: DataFrame) -> DataFrame:
@@ -135,31 +136,45 @@ def co_mentioned_pairs(tweets: DataFrame, index: DataFrame) -> DataFrame:
     return pairs.groupBy(F.col("p.a_id").alias("a_id"), F.col("p.b_id").alias("b_id")).agg(F.count(F.lit(1)).alias("posts"))
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Component of every endpoint: the smallest id reachable ignoring direction.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """For every endpoint the smallest id reachable when direction is ignored.
 
-    Min-label propagation with a pointer-jumping shortcut after each round;
-    labels only decrease and stay inside the component, and the loop stops on
-    the first round that changes no label. Each round is checkpointed.
+    Alternates the large-star and small-star steps of Kiveris et al. (SoCC
+    2014): each vertex hands its larger, then its smaller neighbours to the
+    smallest vertex it knows, until every component is a star around its
+    smallest id. The number of rounds grows with the logarithm of the graph's
+    size, not with its longest path, and the loop ends only when a round
+    changes nothing. Each round is checkpointed. Links to a null id are ignored.
     """
-    arcs = both_directions(simple_undirected(edges)).checkpoint()
-    vertices = edges.select(F.col("src").alias("v")).union(edges.select(F.col("dst").alias("v"))).distinct()
-    labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        offered = arcs.join(labels.withColumnRenamed("v", "u"), "u").groupBy("v").agg(F.min("label").alias("offer"))
-        step = labels.join(offered, "v", "left").select("v", F.least("label", F.coalesce("offer", "label")).alias("label"))
-        jump = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.v")).select(
-            F.col("s.v").alias("v"), F.least(F.col("s.label"), F.col("t.label")).alias("label")
-        )
-        jump = jump.checkpoint()
-        changed = jump.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jump
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("id"), F.col("label").alias("component_id"), "component_size"
+    shared_dir(edges.sparkSession)
+    links = (
+        edges.where("src != dst")
+        .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+        .distinct()
+        .checkpoint()
     )
+    mark = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if state == mark:
+            break
+        mark = state
+        arcs = links.select(F.col("high").alias("u"), F.col("low").alias("v")).union(links.select("low", "high"))
+        least = arcs.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+        large = arcs.where("v > u").join(least, "u").select(F.col("v").alias("high"), F.col("m").alias("low")).distinct()
+        roots = large.groupBy("high").agg(F.min("low").alias("m"))
+        moved = large.join(roots, "high").where("low != m").select("low", "m")
+        links = moved.union(roots.select("high", "m")).toDF("high", "low").distinct().checkpoint()
+    ends = links.select(F.col("high").alias("id"), F.col("low").alias("component_id"))
+    return ends.union(links.select("low", "low").distinct())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Component of every endpoint, with its size; a vertex linked only to itself is its own."""
+    alone = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
+    labels = alone.join(component_labels(edges), "id", "left").select("id", F.coalesce("component_id", "id").alias("component_id"))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("id", "component_id", "component_size")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_iterations: int = 200) -> DataFrame:
