@@ -46,14 +46,22 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return run(_BASE), run(_BASE_INVERSE)
 
 
+def byte_sums(data: np.ndarray, values: np.ndarray = _BYTE_VALUE) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums of a polynomial over ``data``, and the factors that take a place out of it.
+
+    ``(sums[b] - sums[a]) * factors[a]`` is a hash of ``data[a:b]`` wherever it stands.
+    """
+    up, down = _powers(max(int(data.size).bit_length(), 21))
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * up[: data.size], dtype=np.uint64)]), down
+
+
 def _block_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-    up, down = _powers(max(int(data.size).bit_length(), 21))
+    sums, factors = byte_sums(_LOWER[data])
     inside = ~_IS_SPACE[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     starts, ends = edges[::2], edges[1::2]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUE[_LOWER[data]] * up[: data.size], dtype=np.uint64)])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    hashes = mix((sums[ends] - sums[starts]) * factors[starts] + (ends - starts).astype(np.uint64))
     text_ends = np.cumsum([len(t) + 1 for t in texts])
     return hashes, np.searchsorted(starts, text_ends)
 
