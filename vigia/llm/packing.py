@@ -27,6 +27,7 @@ from pyspark.sql.window import Window
 from vigia.llm.frames import id_and_text, read_documents, small_enough, stored
 
 DOCUMENT_END = 0
+VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -148,7 +149,7 @@ def packed_pieces(docs: DataFrame, ranks_path: str, capacity: int = 2048) -> Dat
 
 def run_packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's pieces in sequences of 2048 tokens, with a checksum of their ids."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
     return packed_pieces(read_documents(spark, folder), path).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
     )

@@ -20,6 +20,8 @@ from vigia.llm.frames import id_and_text, read_documents, stored
 from vigia.sources.tables import table_path
 
 FOLDS = 5
+#: Texts that score at least this are taken as good.
+ACCEPT = 0.3
 CHUNK = 512
 STEP = 256
 
@@ -139,7 +141,7 @@ def quality_score(net: ByteNetwork, text: str = "text") -> Column:
     return score(F.coalesce(F.col(text), F.lit("")))
 
 
-def scored_documents(docs: DataFrame, labels: DataFrame, accept: float = 0.3) -> DataFrame:
+def scored_documents(docs: DataFrame, labels: DataFrame, accept: float = ACCEPT) -> DataFrame:
     """Score every document.
 
     Returns ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1
