@@ -25,12 +25,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.llm.frames import id_and_text, map_whole_groups, read_documents, stored
+from vigia.llm.frames import id_and_text, map_whole_groups, read_documents, small_enough, stored
 from vigia.llm.shingles import mix, shingle_sets
 from vigia.operators.graph import component_labels
 
 MISS_PROBABILITY = 1e-9
 BUCKET_BLOCK = 4096
+BROADCAST_ROWS = 500_000
 
 
 def _key_count(similarity: float) -> int:
@@ -160,7 +161,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     members = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = members.groupBy("set_high", "set_low", "n_shingles").agg(F.min(F.struct("doc_id", "keys")).alias("first"))
     classes = classes.select("set_high", "set_low", F.col("first.doc_id").alias("class_id"), F.col("first.keys").alias("keys"))
-    routed = stored(_buckets(classes), "shingle-buckets")
+    # Few texts have a possible partner; while their number allows, no other text is moved.
+    routed = small_enough(stored(_buckets(classes), "shingle-buckets"), BROADCAST_ROWS)
 
     def spread(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
