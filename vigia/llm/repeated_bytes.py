@@ -125,7 +125,8 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     texts = id_and_text(docs).withColumn("row", F.xxhash64("doc_id", "text"))
     anchored = stored(_all_anchored(texts.select("row", "text"), length), "anchored-strings")
-    shared = anchored.groupBy("anchor").count().filter("count > 1").select("anchor")
+    # Stored, so that both sides of the join are shuffled for it and a frequent anchor can be split.
+    shared = stored(anchored.groupBy("anchor").count().filter("count > 1").select("anchor"), "repeated-anchors")
     shared = stored(anchored.join(shared, "anchor", "left_semi"), "shared-anchors")
 
     one = F.struct("row", "start", "starts")
