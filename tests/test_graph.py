@@ -108,9 +108,31 @@ def test_hops(spark):
     assert got == {9: 0, 5: 1, 6: 2, 7: 3, 8: 4}
 
 
-def test_communities_cover_vertices(spark):
-    got = G.label_propagation(_edges(spark)).collect()
-    assert {r["id"] for r in got} == {v for v, n in _undirected().items() if n}
-    comps = {r["id"]: r["component_id"] for r in G.connected_components(_edges(spark)).collect()}
-    for r in got:
-        assert comps[r["id"]] == comps[r["community_id"]]
+def test_long_chain_is_one_component(spark):
+    ids = [*range(2, 1001), 1]
+    chain = spark.createDataFrame(list(zip(ids, ids[1:])), "src bigint, dst bigint")
+    assert {tuple(r)[1:] for r in G.connected_components(chain).collect()} == {(1, 1000)}
+
+
+def _communities(spark, pairs):
+    groups = {}
+    for r in G.communities(spark.createDataFrame(pairs, "src bigint, dst bigint")).collect():
+        groups.setdefault(r["community_id"], set()).add(r["id"])
+    assert all(min(members) == name for name, members in groups.items())
+    return sorted(map(sorted, groups.values()))
+
+
+def test_communities(spark):
+    assert _communities(spark, [(1, 2)]) == [[1, 2]]
+    assert _communities(spark, [(9, 1), (9, 2), (9, 3), (9, 4)]) == [[1, 2, 3, 4, 9]]
+    dense = [(a + s, b + s) for s in (0, 10) for a in range(1, 6) for b in range(1, a)]
+    assert _communities(spark, [*dense, (5, 11)]) == [[1, 2, 3, 4, 5], [11, 12, 13, 14, 15]]
+
+
+def test_community_modularity_adds_up(spark):
+    edges = _edges(spark)
+    rows = G.community_modularity(edges, G.communities(edges)).collect()
+    links = {frozenset(a) for a in ARCS if a[0] != a[1]}
+    assert sum(r["degree_sum"] for r in rows) == 2 * len(links)
+    assert sum(r["community_size"] for r in rows) == len({v for link in links for v in link})
+    assert sum(r["modularity"] for r in rows) > 0.3

@@ -119,8 +119,11 @@ def test_dedup_keeps_first_arrival(spark):
     source = land(spark, [rows, replay], _with_arrival)
     out, ckpt = run_dir(spark, "test-dedup"), run_dir(spark, "test-dedup-ckpt")
     analyses.start_dedup(spark, source, out, ckpt, trigger=None, max_files_per_trigger=1).awaitTermination()
-    got = {r["id"]: r["text"] for r in spark.read.parquet(out).collect()}
-    assert got == {1: "first", 2: "x", 3: "y"}
+    got = sorted((r["id"], r["text"]) for r in analyses.read_dedup(spark, out).collect())
+    assert got == [(1, "first"), (2, "x"), (3, "y")]
+    # A restart reads nothing again and writes no id twice.
+    analyses.start_dedup(spark, source, out, ckpt, trigger=None, max_files_per_trigger=1).awaitTermination()
+    assert analyses.read_dedup(spark, out).count() == 3
 
 
 def test_running_author_volume_counts_replays_once(spark):
@@ -146,6 +149,27 @@ def test_keyed_table_is_order_free_and_idempotent(spark):
         assert table.versions() == list(range(split))
 
 
+def test_keyed_table_recovers_from_a_stopped_merge(spark):
+    rows = spark.createDataFrame([(1, 5), (2, 5)], "k bigint, v int")
+    table = KeyedTable(spark, run_dir(spark, "test-keyed-stopped"), "k", ["v"])
+    table.merge(0, rows.limit(0))
+    table.merge(0, rows)
+    assert table.read().count() == 0
+    # What a merge leaves behind when it is stopped before it is recorded.
+    rows.withColumn("part", F.lit(3)).write.partitionBy("part").parquet(f"{table.path}/rows/batch=1")
+    assert table.read().count() == 0
+    table.merge(1, rows)
+    table.merge(2, spark.createDataFrame([(2, 9)], "k bigint, v int"))
+    assert sorted(map(tuple, table.read().collect())) == [(1, 5), (2, 9)]
+
+
+def test_session_counts_an_id_with_two_creation_times_once(spark):
+    source = land(spark, [[status(1, "a", "10:00:00"), status(1, "a", "10:05:00"), status(2, "b", "10:06:00")]], _with_arrival)
+    out, ckpt = run_dir(spark, "test-sessions-ids"), run_dir(spark, "test-sessions-ids-ckpt")
+    analyses.start_sessions(spark, source, out, ckpt, trigger=None).awaitTermination()
+    assert [r["statuses"] for r in analyses.read_sessions(spark, out).collect()] == [2]
+
+
 def test_snapshot_merge_equals_latest(spark, folder):
     from vigia.plans.statuses import user_latest_snapshot
 

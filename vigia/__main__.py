@@ -40,7 +40,7 @@ def main() -> None:
     parser.add_argument("report", choices=sorted(REPORTS))
     parser.add_argument("folder", help="folder holding the <table>.parquet datasets")
     parser.add_argument("--rows", type=int, default=10, help="rows to print")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
     args = parser.parse_args()
     spark = build_session(args.master)
     REPORTS[args.report](spark, args.folder).show(args.rows, truncate=False)

@@ -42,7 +42,7 @@ def _jump(links: DataFrame, rounds: int) -> DataFrame:
         links.select(
             "v",
             F.coalesce("p", "v").alias("a"),
-            F.when(F.col("p").isNull(), 0).otherwise(1).alias("d"),
+            F.when(F.col("p").isNull(), 0).otherwise(1).cast("bigint").alias("d"),
             F.col("p").isNull().alias("done"),
         )
     )

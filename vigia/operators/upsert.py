@@ -6,19 +6,20 @@ a maximum, merging is associative, commutative and idempotent: the final
 table does not depend on how the input was split into batches, in what order
 they came, or whether one was applied twice.
 
-Each merge writes a new version of the table as the folder ``batch=<id>``
-(the old version is left in place), so a reader always sees a complete
-version, a re-applied batch is recognised by its folder, and a stopped job
-resumes after the last version written.
+Rows are divided by a hash of their key. A merge writes new versions of only
+the parts that its batch touches, then records in one small file which version
+of each part is current. Readers follow that record, so a merge stopped at any
+point changes nothing, and its next attempt replaces what it left behind.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
 
 
 def keep_greatest(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -31,36 +32,46 @@ def keep_greatest(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 class KeyedTable:
     """A table at ``path`` holding one row per ``key``, merged from batches identified by integers."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, order: Sequence[str]):
-        self.spark, self.path, self.key, self.order = spark, path.rstrip("/"), key, list(order)
+    def __init__(self, spark: SparkSession, path: str, key: str, order: Sequence[str], parts: int = 64):
+        self.spark, self.path, self.key, self.order, self.parts = spark, path.rstrip("/"), key, list(order), parts
 
-    def versions(self) -> list[int]:
-        """Ids of the batches merged so far (one complete version each)."""
+    def _record(self) -> dict[int, tuple[dict[int, int], StructType]]:
+        """For each merged batch: the version of every part after it, and the table's schema."""
         try:
-            listing = self.spark.read.parquet(self.path).select("batch").distinct().collect()
+            rows = self.spark.read.schema("versions map<int,int>, columns string, batch int").parquet(f"{self.path}/merged").collect()
         except AnalysisException:
-            return []
-        return sorted(r["batch"] for r in listing)
+            return {}
+        return {r["batch"]: (r["versions"], StructType.fromDDL(r["columns"])) for r in rows}
+
+    def versions(self) -> list[int]:
+        """Ids of the batches merged so far."""
+        return sorted(self._record())
 
-    def current(self) -> DataFrame | None:
-        versions = self.versions()
-        if not versions:
-            return None
-        return self.spark.read.parquet(f"{self.path}/batch={versions[-1]}")
+    def _rows(self, versions: dict[int, int], schema: StructType) -> DataFrame:
+        paths = [f"{self.path}/rows/batch={batch}/part={part}" for part, batch in versions.items()]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def merge(self, batch_id: int, batch: DataFrame) -> None:
         """Merge ``batch`` as version ``batch_id``; a batch already merged changes nothing."""
-        versions = self.versions()
-        if batch_id in versions:
+        record = self._record()
+        if batch_id in record:
             return
-        if versions and batch_id < versions[-1]:
-            raise ValueError(f"batch {batch_id} comes after version {versions[-1]} was written")
-        current = self.current()
-        rows = batch if current is None else current.unionByName(batch)
-        keep_greatest(rows, self.key, self.order).write.parquet(f"{self.path}/batch={batch_id}")
+        if record and batch_id < max(record):
+            raise ValueError(f"batch {batch_id} comes after batch {max(record)} was merged")
+        versions, schema = record[max(record)] if record else ({}, batch.schema)
+        part = F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
+        touched = [r[0] for r in batch.where(F.col(self.key).isNotNull()).select(part).distinct().collect()]
+        if touched:
+            current = self._rows({p: b for p, b in versions.items() if p in touched}, schema)
+            rows = keep_greatest(current.unionByName(batch), self.key, self.order)
+            rows.withColumn("part", part).write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/rows/batch={batch_id}")
+        versions = versions | dict.fromkeys(touched, batch_id)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        row = self.spark.createDataFrame([(versions, columns)], "versions map<int,int>, columns string")
+        row.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/merged/batch={batch_id}")
 
     def read(self) -> DataFrame:
-        current = self.current()
-        if current is None:
+        record = self._record()
+        if not record:
             raise ValueError(f"nothing merged into {self.path} yet")
-        return current
+        return self._rows(*record[max(record)])

@@ -160,7 +160,7 @@ SELECT id, CAST(min(hops) AS INTEGER) AS hops FROM r GROUP BY id
 CO_MENTIONED_PAIRS_SQL = """
 WITH idx AS (SELECT '@' || lower(screen_name) AS handle, max(id) AS id FROM users
              WHERE id IS NOT NULL AND screen_name IS NOT NULL GROUP BY 1),
-rows_ AS (SELECT row_number() OVER () AS r, text FROM tweets WHERE user_id IS NOT NULL AND text IS NOT NULL),
+rows_ AS (SELECT row_number() OVER () AS r, text FROM tweets WHERE text IS NOT NULL),
 tok AS (SELECT r, unnest(string_split(text, ' ')) AS t FROM rows_),
 res AS (SELECT DISTINCT tok.r, idx.id FROM tok JOIN idx ON idx.handle = replace(lower(tok.t), ':', '')
         WHERE starts_with(tok.t, '@'))
@@ -270,5 +270,13 @@ def run_mention_triangles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_mention_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Communities of users who mention each other."""
     shared_dir(spark)
-    return G.label_propagation(_edges(spark, folder)[0])
+    return G.communities(_edges(spark, folder)[0])
+
+
+def run_community_modularity(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each community of the mention graph stands apart from the rest."""
+    shared_dir(spark)
+    edges = _edges(spark, folder)[0].select("src", "dst").checkpoint()
+    return G.community_modularity(edges, G.communities(edges))

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from vigia.functions.text import word_list, word_ngrams
 from vigia.functions.time import written_hour
-from vigia.operators.parallel import spread
 from vigia.session import run_dir
 from vigia.sources.store import store_report
 from vigia.sources.tables import read_table
@@ -153,7 +152,7 @@ def run_top_authors(spark: SparkSession, folder: str) -> DataFrame:
 
 def term_document_frequency(tweets: DataFrame, longer_than: int = 0) -> DataFrame:
     """Distinct non-null post ids containing each word or adjacent word pair."""
-    texts = spread(tweets.where(F.col("id").isNotNull() & F.col("text").isNotNull()).select("id", "text"))
+    texts = tweets.where(F.col("id").isNotNull() & F.col("text").isNotNull()).select("id", "text")
     words = texts.select("id", word_list("text").alias("w"))
     terms = words.select("id", F.explode(word_ngrams("w", longer_than=longer_than)).alias("ngram"))
     return terms.groupBy("ngram").agg(F.count_distinct("id").alias("docs"))

@@ -514,15 +514,19 @@ def approx_distinct_handles_per_day(statuses: DataFrame, rsd: float = 0.01) -> D
 
 
 def approx_top_hashtags(statuses: DataFrame, support: float = 0.001) -> DataFrame:
-    """Hashtags holding at least ``support`` of all occurrences, with their counts.
+    """Hashtags holding about ``support`` of all occurrences or more, with estimated counts.
 
-    Counting is distributed and partially aggregated per task, so memory is
-    bounded by the distinct hashtags of one partition; the counts reported
-    are exact, which is within any error bound.
+    One frequent-items sketch per task, merged at the end: memory does not grow
+    with the number of distinct hashtags. The sketch is sized so that counts
+    are within a tenth of the support, and hashtags from that much below the
+    threshold on are reported.
     """
-    counts = hashtag_counts(statuses)
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    return counts.where(F.col("count") >= F.lit(total * support)).select("hashtag", F.col("count").alias("est_count"))
+    found = statuses.select(F.explode(hashtags("text")).alias("hashtag"))
+    most = int(1 / (0.9 * support)) + 1
+    tracked = 1 << int(4 * 10 / support).bit_length()
+    sketch = F.expr(f"approx_top_k(hashtag, {most}, {tracked})")
+    top = found.agg(sketch.alias("top"), F.count("hashtag").alias("total")).select("total", F.inline("top"))
+    return top.where(F.col("count") >= F.col("total") * (0.9 * support)).select(F.col("item").alias("hashtag"), F.col("count").alias("est_count"))
 
 
 def run_approx_distinct_authors_per_hour(spark: SparkSession, folder: str) -> DataFrame:

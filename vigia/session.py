@@ -15,9 +15,10 @@ from pyspark.sql import SparkSession
 
 _local_fallback: dict[str, str] = {}
 
-# Settings every vigia session wants: adaptive execution (runtime coalescing,
-# broadcast of sides proven small by shuffle statistics, skew-join splitting),
-# UTC session time and the RocksDB state store for long-lived stream state.
+# Settings every vigia session wants unless it was given others: adaptive
+# execution (runtime coalescing, broadcast of sides proven small by shuffle
+# statistics, skew-join splitting), UTC session time and the RocksDB state store
+# for long-lived stream state.
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -26,24 +27,35 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "vigia", driver_memory: str = "16g"
+    master: str | None = None, shuffle_partitions: int | None = None, app: str = "vigia", driver_memory: str | None = None
 ) -> SparkSession:
     """Create (or return) a session with the vigia defaults.
 
-    In local mode the driver JVM runs every task, so it gets ``driver_memory``.
+    Only what is asked for here is set; master, shuffle partitions, memory and
+    any other setting given to ``spark-submit`` otherwise stay as they are. A
+    session with a local ``master`` runs every task in the driver's JVM, which
+    then gets 16 GB unless told otherwise, and has no web page.
     """
-    builder = SparkSession.builder.master(master).appName(app)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    if master.startswith("local"):
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.ui.enabled", "false")
+            driver_memory = driver_memory or "16g"
+    if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    spark = builder.getOrCreate()
+    given = spark.sparkContext.getConf()
     for key, value in SESSION_DEFAULTS.items():
-        builder = builder.config(key, value)
-    return builder.getOrCreate()
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_dir(spark: SparkSession) -> str:

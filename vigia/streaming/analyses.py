@@ -203,16 +203,29 @@ def start_dedup(
     spark: SparkSession, source: str, out: str, checkpoint: str,
     trigger: str | None = "30 seconds", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """The first arrival of every status id, appended once to a Parquet table.
+    """The first arrival of every status id, written once.
 
-    The file sink commits each batch in its own log, so a restarted query
-    never writes an id twice.
+    Each batch keeps its earliest copy of an id and leaves out ids that earlier
+    batches wrote. A batch replaces its own earlier attempt, so a restarted
+    query never writes an id twice.
     """
     statuses = status_stream(spark, source, max_files_per_trigger).where(F.col("id").isNotNull())
-    first = statuses.dropDuplicates(["id"]).select(
-        "id", "received_at", "created_at", F.col("user.id").alias("user_id"), "text"
-    )
-    return _start(first, "append", checkpoint, trigger, path=out)
+    rows = statuses.select("id", "received_at", "created_at", F.col("user.id").alias("user_id"), "text")
+
+    def write_first(batch: DataFrame, batch_id: int) -> None:
+        order = F.struct(F.col("received_at").isNull(), "received_at", "created_at", "user_id", "text")
+        first = batch.groupBy("id").agg(F.min_by(F.struct("received_at", "created_at", "user_id", "text"), order).alias("r"))
+        first = first.select("id", "r.*")
+        if batch_id > 0:
+            written = read_batches(batch.sparkSession, out).where(F.col("batch_id") < batch_id)
+            first = first.join(written.select("id"), "id", "left_anti")
+        write_batch(first, out, batch_id)
+
+    return _start(rows, "append", checkpoint, trigger, write_first)
+
+
+def read_dedup(spark: SparkSession, out: str) -> DataFrame:
+    return read_batches(spark, out).drop("batch_id")
 
 
 # ------------------------------------------------------------- sessions
@@ -234,8 +247,9 @@ def start_sessions(
     timed = statuses.select("id", F.col("user.id").alias("user_id"), parse_offset_time("created_at").alias("ts"))
     timed = timed.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull() & F.col("id").isNotNull())
     window_gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
-    sessions = timed.dropDuplicates(["user_id", "id", "ts"]).groupBy("user_id", F.session_window("ts", window_gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("statuses")
+    # A session holds few statuses, so its ids can be kept to count each once.
+    sessions = timed.groupBy("user_id", F.session_window("ts", window_gap).alias("s")).agg(
+        F.size(F.collect_set("id")).cast("bigint").alias("statuses")
     )
     rows = sessions.select(
         "user_id",
