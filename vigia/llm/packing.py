@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,16 +29,30 @@ from vigia.llm.frames import id_and_text, read_documents, small_enough, stored
 
 DOCUMENT_END = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
-
-
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Written out in a text, this is one token; its id follows those of the ranks.
+MARKER = "<|endoftext|>"
+# White space in such amounts exhausts the stack of the split pattern, so it is cut out where the pattern would.
+_SPACE = r"[^\S\x1c-\x1f]"
+LONG_SPACE = re.compile(rf"{_SPACE}{{100000,}}(?={_SPACE}|{re.escape(MARKER)}|\Z)")
 
 
 @lru_cache(maxsize=1)
-def _encoding(ranks_path: str) -> tiktoken.Encoding:
+def _encodings(ranks_path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+    """The vocabulary with its split pattern, and one that takes a text as a single part."""
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    split = tiktoken.Encoding("split", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={MARKER: len(ranks)})
+    return split, tiktoken.Encoding("whole", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+
+def token_ids(text: str, ranks_path: str) -> list[int]:
+    split, whole = _encodings(ranks_path)
+    ids, at = [], 0
+    for space in LONG_SPACE.finditer(text):
+        ids += split.encode(text[at : space.start()], allowed_special="all") + whole.encode_ordinary(space[0])
+        at = space.end()
+    return ids + split.encode(text[at:], allowed_special="all")
 
 
 def token_pieces(docs: DataFrame, ranks_path: str, capacity: int) -> DataFrame:
@@ -50,12 +65,12 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int) -> DataFrame:
     """
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding, seen, task = _encoding(ranks_path), Counter(), TaskContext.get().partitionId()
+        seen, task = Counter(), TaskContext.get().partitionId()
         for frame in frames:
             for at in range(0, len(frame), 200):
                 part, rows = frame.iloc[at : at + 200], []
                 for doc_id, text in zip(part["doc_id"], part["text"], strict=True):
-                    ids = np.array([*encoding.encode_ordinary(text), DOCUMENT_END], "<u4")
+                    ids = np.array([*token_ids(text, ranks_path), DOCUMENT_END], "<u4")
                     first = (len(ids) - 1) % capacity + 1
                     bounds = [0, *range(first, len(ids) + 1, capacity)]
                     for piece, (start, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
