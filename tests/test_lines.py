@@ -219,3 +219,13 @@ def test_roundtrip_odd_strings(spark):
 )
 def test_against_sql(spark, folder, duck, name):
     assert_same(getattr(ingest, "run_" + name)(spark, folder), duck, getattr(ingest, name.upper() + "_SQL"))
+
+
+def test_stored_ingest_keeps_every_line_once(spark):
+    # Made-up lines: one complete, one short.
+    lines = spark.createDataFrame([("a", "1,x,y,2,3,z,4,p,5,true,6,7,8,pt"), ("b", "1,2")], "path string, line string")
+    accepted, rejected = ingest.ingest_to_tables(lines, TWEET_SCHEMA, run_dir(spark, "test-ingest"))
+    assert [(r["id"], r["lang"]) for r in accepted.collect()] == [(1, "pt")]
+    assert [tuple(r) for r in rejected.collect()] == [("b", "1,2", "short")]
+    none, _ = ingest.ingest_to_tables(lines.limit(0), TWEET_SCHEMA, run_dir(spark, "test-ingest"))
+    assert none.collect() == []

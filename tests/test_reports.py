@@ -1,8 +1,11 @@
 """The four original reports and the full tables behind them, against DuckDB."""
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same
+from vigia.functions.text import UNICODE_WORD
+from vigia.functions.time import parse_offset_time, post_time_text
 from vigia.plans import reports as R
 from vigia.schemas import TWEET_SCHEMA, USER_SCHEMA
 
@@ -65,3 +68,16 @@ def test_hand_fixture(spark):
         (1, "Ana", "Ana"), (2, "Bia", "bia"), (2, "Bia", "bia_new"), (3, "Caio", "caio")]
     got = {tuple(r) for r in R.common_expressions(tweets, longer_than=6, more_than=1).collect()}
     assert got == {("nunca mais", 3), ("estupro", 2), ("estupro nunca", 2), ("mais 8m", 2)}
+
+
+def test_expressions_of_three_accented_words(spark):
+    posts = spark.createDataFrame([(1, "Não é não, não"), (2, "é não não")], "id bigint, text string")
+    got = {r["ngram"]: r["docs"] for r in R.term_document_frequency(posts, most_words=3, word=UNICODE_WORD).collect()}
+    assert got == {"não": 2, "é": 2, "não é": 1, "é não": 2, "não não": 2, "não é não": 1, "é não não": 2}
+
+
+def test_written_post_times_read_back(spark):
+    times = spark.range(5).select(F.timestamp_seconds(F.lit(1772719509) + F.col("id") * 7_654_321).alias("ts"))
+    written = times.select("ts", post_time_text("ts").alias("text"))
+    assert written.where(~parse_offset_time("text").eqNullSafe(F.col("ts"))).count() == 0
+    assert written.orderBy("ts").first()["text"] == "Thu Mar 05 14:05:09 +0000 2026"

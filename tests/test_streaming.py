@@ -17,7 +17,7 @@ from vigia.schemas import STATUS_SCHEMA, USER_COLUMNS
 from vigia.session import run_dir
 from vigia.sources.tables import read_statuses
 from vigia.streaming import analyses, collector
-from vigia.streaming.source import write_batch
+from vigia.streaming.source import decode_statuses, write_batch
 
 DAY = "Thu Mar 05"
 
@@ -225,3 +225,19 @@ def test_classifier_held_out_accuracy(spark, folder):
     accuracy = test.agg(F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
     assert accuracy > 0.9
     assert scored.select("id").distinct().count() == scored.count()
+
+
+def test_collector_takes_json_payloads_and_phrases(spark):
+    # Made-up payloads: a status with a phrase, one without a topic word, a deletion notice and a broken line.
+    payloads = [
+        '{"id": 1, "text": "Violência  doméstica, denuncie!", "user": {"id": 7, "screen_name": "ana"}, "extra": {"a": 1}}',
+        '{"id": 2, "text": "bom dia"}', '{"delete": {"status": {"id": 3}}}', '{"id": 4, "text": "estup',
+    ]
+    folder, out, ckpt = (run_dir(spark, f"test-json{part}") for part in ("", "-out", "-ckpt"))
+    spark.createDataFrame([(p,) for p in payloads], "value string").write.text(folder)
+    statuses = decode_statuses(spark.readStream.text(folder))
+    assert statuses.schema.names == STATUS_SCHEMA.names
+    collector.start_collector(spark, statuses, out, ckpt, trigger=None, phrases=True).awaitTermination()
+    posts = collector.read_collected(spark, out, "tweets").collect()
+    assert [(r["id"], r["user_id"], r["in_reply_to_status_id_str"], r["quoted_status_id"]) for r in posts] == [(1, 7, "-1", -1)]
+    assert [r["screen_name"] for r in collector.read_collected(spark, out, "users").collect()] == ["ana"]

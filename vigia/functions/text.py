@@ -88,8 +88,8 @@ def word_list(text: Column | str, word: str = ASCII_WORD) -> Column:
     return F.regexp_extract_all(F.lower(_col(text)), F.lit(word), 0)
 
 
-def word_ngrams(words: Column | str, longer_than: int = 0) -> Column:
-    """Distinct terms of a word list: each word and each adjacent pair joined by one space.
+def word_ngrams(words: Column | str, longer_than: int = 0, most_words: int = 2) -> Column:
+    """Distinct terms of a word list: each run of one to ``most_words`` words, joined by one space.
 
     Use :func:`word_list` (ASCII words of the lower-cased text, so 'assédio'
     gives 'ass' and 'dio') in an earlier projection. Terms of at most
@@ -97,8 +97,10 @@ def word_ngrams(words: Column | str, longer_than: int = 0) -> Column:
     is generated for them.
     """
     w = _col(words)
-    following = F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0)))
-    pairs = F.zip_with(w, following, lambda a, b: F.concat(a, F.lit(" "), b))
-    terms = F.concat(w, pairs)
+    runs = [w]
+    for n in range(1, most_words):
+        following = F.slice(w, n + 1, F.greatest(F.size(w) - n, F.lit(0)))
+        runs.append(F.zip_with(runs[-1], following, lambda a, b: F.concat(a, F.lit(" "), b)))
+    terms = F.concat(*runs)
     keep = (lambda t: t.isNotNull() & (F.length(t) > longer_than)) if longer_than > 0 else (lambda t: t.isNotNull())
     return F.array_distinct(F.filter(terms, keep))

@@ -45,6 +45,14 @@ def parse_post_time(created_at: Column | str) -> Column:
     return F.coalesce(parse_offset_time(c), brt, iso)
 
 
+def post_time_text(ts: Column | str) -> Column:
+    """A timestamp as the collector writes it, in UTC: 'Thu Mar 05 14:05:09 +0000 2026'."""
+    day, second = utc_day(ts), F.pmod(F.unix_seconds(_col(ts)), F.lit(86400))
+    hour, minute = F.floor(second / 3600), F.floor(second / 60) % 60
+    date, year = F.date_format(day, "EEE MMM dd"), F.date_format(day, "yyyy")
+    return F.when(_col(ts).isNotNull(), F.format_string("%s %02d:%02d:%02d +0000 %s", date, hour, minute, second % 60, year))
+
+
 def utc_hour_start(ts: Column | str) -> Column:
     """The timestamp truncated to its UTC hour."""
     seconds = F.unix_seconds(_col(ts))

@@ -11,12 +11,19 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigia.functions.text import matches_lexicon
+from vigia.functions.text import lexicon_phrases_in, matches_lexicon, padded_words
 from vigia.schemas import LEXICON, PLACE_COLUMNS, USER_COLUMNS
 
 
-def matching(statuses: DataFrame, terms: Iterable[str] = LEXICON) -> DataFrame:
-    """Statuses whose text has a space-separated token equal to a lexicon entry."""
+def matching(statuses: DataFrame, terms: Iterable[str] = LEXICON, phrases: bool = False) -> DataFrame:
+    """Statuses whose text has a space-separated token equal to a lexicon entry.
+
+    With ``phrases``, those that hold all words of an entry in a row, whatever
+    punctuation surrounds them; only so can entries of several words match.
+    """
+    if phrases:
+        padded = statuses.select("*", padded_words("text").alias("_padded"))
+        return padded.where(F.size(lexicon_phrases_in("_padded", tuple(terms))) > 0).drop("_padded")
     return statuses.where(matches_lexicon("text", tuple(terms)))
 
 

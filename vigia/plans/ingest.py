@@ -16,7 +16,7 @@ from vigia.plans import reports
 from vigia.schemas import PLACE_SCHEMA, TWEET_SCHEMA, USER_SCHEMA
 from vigia.session import run_dir, shared_dir
 from vigia.sources.delimited import read_delimited, write_delimited
-from vigia.sources.lines import lenient_scan, read_export_lines, strict_ingest
+from vigia.sources.lines import lenient_scan, read_export_lines, strict_parse
 from vigia.sources.store import store_report
 from vigia.sources.tables import read_table
 
@@ -65,12 +65,13 @@ def run_scan_users_lenient(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_to_tables(lines: DataFrame, schema, out: str) -> tuple[DataFrame, DataFrame]:
-    """Strictly parse ``lines`` and write the accepted rows and the rejects as two tables."""
-    accepted, rejected = strict_ingest(lines, schema)
-    accepted.write.parquet(f"{out}/accepted")
-    rejected.write.parquet(f"{out}/rejects")
-    spark = lines.sparkSession
-    return spark.read.parquet(f"{out}/accepted"), spark.read.parquet(f"{out}/rejects")
+    """Strictly parse ``lines`` once and store them, divided into accepted rows and rejects."""
+    parsed = strict_parse(lines, schema).withColumn("accepted", F.col("reason").isNull())
+    # Only a rejected line keeps its text.
+    parsed = parsed.withColumns({c: F.when(~F.col("accepted"), F.col(c)) for c in lines.columns})
+    parsed.write.partitionBy("accepted").parquet(out)
+    stored = lines.sparkSession.read.schema(parsed.schema).parquet(out)
+    return stored.where("accepted").select(*schema.names), stored.where("NOT accepted").select(*lines.columns, "reason")
 
 
 def run_ingest_tweets_strict(spark: SparkSession, folder: str) -> DataFrame:

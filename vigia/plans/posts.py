@@ -71,14 +71,11 @@ def failure_reason() -> F.Column:
 
 
 def validate_tweets(tweets: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Write passing rows to ``out``/clean and failing rows with their reason to ``out``/quarantine."""
-    checked = tweets.withColumn("reason", failure_reason())
-    checked.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{out}/clean")
-    checked.where(F.col("reason").isNotNull()).select("id", "user_id", "created_at", "reason").write.parquet(
-        f"{out}/quarantine"
-    )
-    spark = tweets.sparkSession
-    return spark.read.parquet(f"{out}/clean"), spark.read.parquet(f"{out}/quarantine")
+    """Check every row once and store them below ``out``, divided into clean rows and, with their reason, failing ones."""
+    checked = tweets.withColumn("reason", failure_reason()).withColumn("clean", F.col("reason").isNull())
+    checked.write.partitionBy("clean").parquet(out)
+    stored = tweets.sparkSession.read.schema(checked.schema).parquet(out)
+    return stored.where("clean").select(*tweets.columns), stored.where("NOT clean").select("id", "user_id", "created_at", "reason")
 
 
 VALIDATE_COLLECTED_TWEETS_SQL = f"""

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.functions.text import word_list, word_ngrams
+from vigia.functions.text import ASCII_WORD, word_list, word_ngrams
 from vigia.functions.time import written_hour
 from vigia.session import run_dir
 from vigia.sources.store import store_report
@@ -150,17 +150,22 @@ def run_top_authors(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------- common expressions
 
-def term_document_frequency(tweets: DataFrame, longer_than: int = 0) -> DataFrame:
-    """Distinct non-null post ids containing each word or adjacent word pair."""
+def term_document_frequency(tweets: DataFrame, longer_than: int = 0, most_words: int = 2, word: str = ASCII_WORD) -> DataFrame:
+    """Distinct non-null post ids containing each run of one to ``most_words`` words.
+
+    ``word`` is the pattern of a word; ``UNICODE_WORD`` keeps accented words whole.
+    """
     texts = tweets.where(F.col("id").isNotNull() & F.col("text").isNotNull()).select("id", "text")
-    words = texts.select("id", word_list("text").alias("w"))
-    terms = words.select("id", F.explode(word_ngrams("w", longer_than=longer_than)).alias("ngram"))
+    words = texts.select("id", word_list("text", word).alias("w"))
+    terms = words.select("id", F.explode(word_ngrams("w", longer_than, most_words)).alias("ngram"))
     return terms.groupBy("ngram").agg(F.count_distinct("id").alias("docs"))
 
 
-def common_expressions(tweets: DataFrame, longer_than: int = 6, more_than: int = 20) -> DataFrame:
+def common_expressions(
+    tweets: DataFrame, longer_than: int = 6, more_than: int = 20, most_words: int = 2, word: str = ASCII_WORD
+) -> DataFrame:
     """Terms longer than ``longer_than`` characters used by more than ``more_than`` posts."""
-    freq = term_document_frequency(tweets, longer_than)
+    freq = term_document_frequency(tweets, longer_than, most_words, word)
     return freq.where(F.col("docs") > more_than).select("ngram", F.col("docs").alias("count"))
 
 

@@ -117,7 +117,7 @@ def trending_counts(statuses: DataFrame, time_col, lateness: str, length_seconds
 
 def start_trending(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     out: str,
     checkpoint: str,
     lateness: str,
@@ -153,7 +153,7 @@ def read_trending(spark: SparkSession, out: str) -> DataFrame:
 # ----------------------------------------------------- running aggregates
 
 def start_author_volume(
-    spark: SparkSession, source: str, out: str, checkpoint: str, terms: Iterable[str] = LEXICON,
+    spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, terms: Iterable[str] = LEXICON,
     trigger: str | None = "30 seconds", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running distinct matching statuses per author, with the latest screen name.
@@ -180,7 +180,7 @@ def read_author_volume(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_hourly_matches(
-    spark: SparkSession, source: str, out: str, checkpoint: str, terms: Iterable[str] = LEXICON,
+    spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, terms: Iterable[str] = LEXICON,
     trigger: str | None = "30 seconds", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running count of distinct matching statuses per UTC hour of event time."""
@@ -200,7 +200,7 @@ def read_hourly_matches(spark: SparkSession, out: str) -> DataFrame:
 # -------------------------------------------------------- deduplication
 
 def start_dedup(
-    spark: SparkSession, source: str, out: str, checkpoint: str,
+    spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str,
     trigger: str | None = "30 seconds", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """The first arrival of every status id, written once.
@@ -231,7 +231,7 @@ def read_dedup(spark: SparkSession, out: str) -> DataFrame:
 # ------------------------------------------------------------- sessions
 
 def start_sessions(
-    spark: SparkSession, source: str, out: str, checkpoint: str, gap_seconds: int = 1800,
+    spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str, gap_seconds: int = 1800,
     trigger: str | None = "30 seconds", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Activity sessions per author: a silence of ``gap_seconds`` or more starts a new session.

@@ -68,20 +68,22 @@ def collector_batch_writer(out: str) -> Callable[[DataFrame, int], None]:
 
 def start_collector(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     out: str,
     checkpoint: str,
     terms: Iterable[str] = LEXICON,
     trigger: str | None = "30 seconds",
     max_files_per_trigger: int | None = None,
     writer: Callable[[DataFrame, int], None] | None = None,
+    phrases: bool = False,
 ) -> StreamingQuery:
-    """Start the collector over the status files landing in ``source``.
+    """Start the collector over a stream of statuses, or the status files landing in the folder ``source``.
 
+    ``phrases`` collects by whole words, so that entries of several words match.
     ``trigger`` is a processing-time interval; ``None`` processes what is
     available now and stops.
     """
-    kept = matching(status_stream(spark, source, max_files_per_trigger), tuple(terms))
+    kept = matching(status_stream(spark, source, max_files_per_trigger), tuple(terms), phrases)
     stream = kept.writeStream.foreachBatch(writer or collector_batch_writer(out)).option("checkpointLocation", checkpoint)
     stream = stream.trigger(availableNow=True) if trigger is None else stream.trigger(processingTime=trigger)
     return stream.start()

@@ -1,8 +1,9 @@
 """The status stream as a Structured Streaming source, and update-log readers.
 
-Statuses land as Parquet files in a folder; the file source picks them up in
-order, ``max_files_per_trigger`` at a time, and records its progress in the
-query's checkpoint, so a restarted query resumes where it stopped.
+Statuses come from any streaming DataFrame, or land as Parquet files in a
+folder; the file source picks them up in order, ``max_files_per_trigger`` at a
+time, and records its progress in the query's checkpoint, so a restarted query
+resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -13,12 +14,27 @@ from pyspark.sql import functions as F
 from vigia.schemas import STATUS_SCHEMA
 
 
-def status_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame of nested statuses from the Parquet files landing in ``folder``."""
+def status_stream(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame of nested statuses: ``source`` itself, or the Parquet files landing in that folder."""
+    if not isinstance(source, str):
+        return source
     reader = spark.readStream.schema(STATUS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(source)
+
+
+def decode_statuses(payloads: DataFrame, column: str = "value") -> DataFrame:
+    """Nested statuses from JSON payloads, one per row, as text or bytes.
+
+    Missing reply and quote ids become -1. A payload without an arrival time
+    gets that of its micro-batch. What is no status (notices, broken JSON) has
+    no id and is left out.
+    """
+    parsed = payloads.select(F.from_json(F.col(column).cast("string"), STATUS_SCHEMA).alias("s")).select("s.*")
+    absent = {c: F.coalesce(c, F.lit(-1)) for c in ("in_reply_to_status_id", "in_reply_to_user_id", "quoted_status_id")}
+    arrival = F.coalesce("received_at", F.current_timestamp())
+    return parsed.where(F.col("id").isNotNull()).withColumns({**absent, "received_at": arrival})
 
 
 def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
