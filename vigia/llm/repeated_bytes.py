@@ -7,6 +7,12 @@ once are unique, and the surroundings of all other anchors are the only text
 that has to be indexed. Equal surroundings are counted before they are moved;
 each different one goes, with the others of its anchor, into a suffix array
 built by induced sorting, whose common prefixes tell which strings repeat.
+
+A common passage can stand in millions of different surroundings. The strings of
+such an anchor are divided by where it lies in them: equal strings have it at
+the same place, and those that have it within ``step`` bytes of one place share
+``length - step + 1`` bytes, which become their new, rarer anchor. The last step
+is 1, where an anchor is the whole string, so no group grows with the corpus.
 """
 
 from __future__ import annotations
@@ -25,7 +31,17 @@ from vigia.llm.suffix_array import repeats_before, suffix_array
 ANCHOR = 48
 SEGMENT = 1 << 19
 SEPARATOR = b"\xff"
+PLACE_BITS = np.uint64(20)
 SHARD_BYTES = 1 << 21
+STEPS = (32, 8, 1)
+NAMES = ["anchor", "context", "start", "starts", "row"]
+ANCHORED = "anchor bigint, context bigint, start bigint, starts int, row bigint"
+
+
+def _least_hashes(sums: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Hashes of all pieces of ``ANCHOR`` bytes; the low bits hold the place, so that ties go left."""
+    hashes = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * factors[: len(sums) - ANCHOR])
+    return (hashes >> PLACE_BITS << PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
 
 
 def anchored_strings(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -36,10 +52,7 @@ def anchored_strings(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     first start, and the number of starts.
     """
     sums, factors = byte_sums(data)
-    hashes = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * factors[: len(data) - ANCHOR + 1])
-    # The low bits hold the place, so that a minimum also tells where it is; ties go left.
-    bits = np.uint64(20)
-    least = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
+    least = _least_hashes(sums, factors)
     window, width = length - ANCHOR + 1, 1
     while width * 2 <= window:
         least = np.minimum(least[:-width], least[width:])
@@ -50,14 +63,35 @@ def anchored_strings(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     firsts = np.flatnonzero(np.diff(places, prepend=-1))
     starts = np.diff(np.append(firsts, len(places)))
     anchors = places[firsts]
+    keys = mix((sums[anchors + ANCHOR] - sums[anchors]) * factors[anchors])
+    return keys.view(np.int64), _context(sums, factors, anchors, firsts, starts, length), firsts, starts
+
+
+def _context(sums: np.ndarray, factors: np.ndarray, anchors: np.ndarray, firsts: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the bytes of each run of strings and of the anchor's place in them."""
     content = (sums[firsts + starts + length - 1] - sums[firsts]) * factors[firsts]
-    context = mix(content + mix((anchors - firsts).astype(np.uint64) * np.uint64(4096) + starts.astype(np.uint64)))
-    return hashes[anchors].view(np.int64), context.view(np.int64), firsts, starts
+    return mix(content + mix((anchors - firsts).astype(np.uint64) * np.uint64(4096) + starts.astype(np.uint64))).view(np.int64)
 
 
-def _all_anchored(texts: DataFrame, length: int) -> DataFrame:
-    names = ["anchor", "context", "start", "starts", "row"]
+def divided_strings(data: np.ndarray, length: int, step: int) -> tuple[np.ndarray, ...]:
+    """Divide the strings of one run, ``data``, by the anchor's place in them; returned as by ``anchored_strings``."""
+    sums, factors = byte_sums(data)
+    anchor = int(_least_hashes(sums, factors).argmin())
+    part = (anchor - np.arange(len(data) - length + 1)) // step
+    firsts = np.flatnonzero(np.diff(part, prepend=-1))
+    starts = np.diff(np.append(firsts, len(part)))
+    part = part[firsts]
+    # All strings of a part hold these bytes, wherever they begin.
+    shared = anchor - part * step
+    keys = mix((sums[shared + length - step + 1] - sums[shared]) * factors[shared] + mix(part * 4096 + step))
+    return keys.view(np.int64), _context(sums, factors, shared, firsts, starts, length), firsts, starts
+
+
+def _joined(found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    return pd.DataFrame(dict(zip(NAMES, map(np.concatenate, zip(*found, strict=True)), strict=True)))
+
 
+def _all_anchored(texts: DataFrame, length: int) -> DataFrame:
     def anchor(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found, size = [], 0
@@ -68,12 +102,44 @@ def _all_anchored(texts: DataFrame, length: int) -> DataFrame:
                     found.append((anchors, contexts, starts + at, counts, np.full(len(anchors), row)))
                 size += len(data)
                 if found and size > 1 << 22:
-                    yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found, strict=True)), strict=True)))
+                    yield _joined(found)
                     found, size = [], 0
             if found:
-                yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found, strict=True)), strict=True)))
+                yield _joined(found)
+
+    return texts.mapInPandas(anchor, ANCHORED)
+
+
+def _divided(texts: DataFrame, crowded: DataFrame, length: int, step: int) -> DataFrame:
+    """The strings of ``crowded`` rows under the rarer anchors of ``step``."""
+
+    def divide(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row, text, asked in zip(frame["row"], frame["text"], frame["asked"], strict=True):
+                data, found = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8), []
+                for a in asked:
+                    anchors, contexts, starts, counts = divided_strings(data[a["start"] : a["start"] + a["starts"] + length - 1], length, step)
+                    found.append((anchors, contexts, starts + a["start"], counts, np.full(len(anchors), row)))
+                yield _joined(found)
+
+    asked = crowded.groupBy("row").agg(F.collect_set(F.struct("start", "starts")).alias("asked"))
+    return texts.join(asked, "row").select("row", "text", "asked").mapInPandas(divide, ANCHORED)
 
-    return texts.mapInPandas(anchor, "anchor bigint, context bigint, start bigint, starts int, row bigint")
+
+def _shared(texts: DataFrame, anchored: DataFrame, length: int, crowd: int, steps: tuple[int, ...]) -> DataFrame:
+    """Strings whose anchor occurs again, none with more than ``crowd`` different surroundings."""
+    # Stored, so that both sides of the join are shuffled for it and a frequent anchor can be split.
+    repeated = anchored.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor", (F.col("n") > crowd).alias("frequent"))
+    shared = stored(anchored.join(stored(repeated, "repeated-anchors"), "anchor"), "shared-anchors")
+    found = shared.select(*NAMES)
+    if not steps:
+        return found
+    surroundings = shared.filter("frequent").select("anchor", "context").distinct().groupBy("anchor").count()
+    crowded = stored(surroundings.filter(F.col("count") > crowd).select("anchor"), "crowded-anchors")
+    if crowded.isEmpty():
+        return found
+    divided = stored(_divided(texts, found.join(crowded, "anchor", "left_semi"), length, steps[0]), "divided-strings")
+    return found.join(crowded, "anchor", "left_anti").unionByName(_shared(texts, divided, length, crowd, steps[1:]))
 
 
 def _contexts(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
@@ -113,7 +179,7 @@ def _repeated_in(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     return rows[["context"]].assign(runs=out)
 
 
-def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 200, crowd: int = 10_000) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts elsewhere.
 
     "Elsewhere" is any other place of any document, itself included; all
@@ -121,13 +187,12 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     ``doc_id``, ``n_bytes``, ``n_removed``, ``removed`` (start and end of each
     removed run, in turn) and ``kept``, the remaining bytes. Null texts are
     empty; shorter texts stay whole. Repeated rows are copies of each other.
-    Other columns are ignored.
+    Other columns are ignored. Anchors with more than ``crowd`` different
+    surroundings are divided, which changes the work but not the result.
     """
     texts = id_and_text(docs).withColumn("row", F.xxhash64("doc_id", "text"))
     anchored = stored(_all_anchored(texts.select("row", "text"), length), "anchored-strings")
-    # Stored, so that both sides of the join are shuffled for it and a frequent anchor can be split.
-    shared = stored(anchored.groupBy("anchor").count().filter("count > 1").select("anchor"), "repeated-anchors")
-    shared = stored(anchored.join(shared, "anchor", "left_semi"), "shared-anchors")
+    shared = _shared(texts.select("row", "text"), anchored, length, crowd, tuple(s for s in STEPS if s < length - ANCHOR))
 
     one = F.struct("row", "start", "starts")
     contexts = shared.groupBy("anchor", "context").agg(F.count("*").alias("copies"), F.min(one).alias("one"))
