@@ -134,6 +134,34 @@ def test_running_author_volume_counts_replays_once(spark):
     assert got == [(1, "ana", 1), (2, "bia_new", 2)]
 
 
+@pytest.mark.parametrize("start,read", [
+    (analyses.start_author_volume, analyses.read_author_volume),
+    (analyses.start_hourly_matches, analyses.read_hourly_matches),
+    (analyses.start_dedup, analyses.read_dedup),
+    (analyses.start_sessions, analyses.read_sessions),
+])
+def test_state_survives_a_restart(spark, start, read):
+    """A query stopped between files and started again ends as one that ran through."""
+    # made-up statuses: the last file repeats an id, joins an open session and adds an author
+    files = [
+        [status(1, "estupro", "10:00:00"), status(2, "assédio", "10:10:00")],
+        [status(3, "estupro", "10:50:00"), status(4, "oi", "11:05:00", uid=2, name="bia")],
+        [status(2, "assédio", "10:10:00"), status(5, "estupro", "10:30:00"), status(6, "feminicídio", "12:00:00", uid=3, name="eva")],
+    ]
+
+    def run(source, out, checkpoint):
+        start(spark, source, out, checkpoint, trigger=None, max_files_per_trigger=1).awaitTermination()
+        return sorted(map(tuple, read(spark, out).collect()), key=repr)
+
+    through = run(land(spark, files, _with_arrival), run_dir(spark, "test-through"), run_dir(spark, "test-through-ckpt"))
+    source, out, checkpoint = land(spark, files[:2], _with_arrival), run_dir(spark, "test-restart"), run_dir(spark, "test-restart-ckpt")
+    before = run(source, out, checkpoint)
+    late = _with_arrival(spark.createDataFrame(files[2], STATUS_SCHEMA), 2)
+    late.coalesce(1).write.parquet(source.replace("/*/*.parquet", "/part-0002"))
+    after = run(source, out, checkpoint)
+    assert before != after == through
+
+
 def test_keyed_table_is_order_free_and_idempotent(spark):
     rows = [(k, v, f"r{k}-{v}") for k in range(20) for v in range(3)] + [(None, 9, "no key")]
     random.Random(7).shuffle(rows)
