@@ -2,8 +2,9 @@
 
 E-mail and IP addresses, card and phone numbers are found in the text as it
 stands. Then small transducers rewrite what people disguise them with:
-look-alike letters from other scripts, digits spelled as words, and ``at`` and
-``dot`` in place of the signs. Each rewriting keeps a map of places, so an
+look-alike letters from other scripts, digits spelled as words (all of them or
+some among others), and ``at`` and ``dot``, also in brackets, in place of the
+signs. Each rewriting keeps a map of places, so an
 identifier found in the rewritten text is reported where it stands in the
 source.
 """
@@ -46,6 +47,11 @@ SPELLED_DIGITS = {
 _DIGIT_WORD = "|".join(sorted(SPELLED_DIGITS, key=len, reverse=True))
 SPELLED_RUN = re.compile(rf"(?i)\b(?:{_DIGIT_WORD}|[0-9]+)(?:[ ,-]+(?:{_DIGIT_WORD}|[0-9]+)\b){{3,}}")
 SPELLED_ITEM = re.compile(rf"(?i){_DIGIT_WORD}|[0-9]+")
+_DIGIT_ONLY = "|".join(sorted((w for w, d in SPELLED_DIGITS.items() if d.isdigit()), key=len, reverse=True))
+_NUMBER_DOT = r"\s*+[\[({<]\s*+(?:dot|punkt|point|punto|\.)\s*+[\])}>]\s*+|\s++(?:dot|punkt|point|punto)\s++"
+# Numbers of which some digits or dots are disguised; the parts are one item or what stands between two.
+MIXED_RUN = re.compile(rf"(?i)\b(?:plus[ -]+)?(?:{_DIGIT_ONLY}|[0-9]+)\b(?:(?:{_NUMBER_DOT}|[ -]|\.)(?:{_DIGIT_ONLY}|[0-9]+)\b)+")
+MIXED_PART = re.compile(rf"(?i)(?P<dot>{_NUMBER_DOT})|(?P<plus>plus[ -]+)|(?P<word>{_DIGIT_ONLY})|(?P<number>[0-9]+)")
 AT_SIGN = r"(?:\s*[\[({<]\s*(?:at|@|arroba)\s*[\])}>]\s*|\s+(?:at|arroba)\s+)"
 DOT_SIGN = r"(?:\s*[\[({<]\s*(?:dot|punkt|point|punto|\.)\s*[\])}>]\s*|\s+(?:dot|punkt|punto)\s+)"
 DISGUISED_EMAIL = re.compile(
@@ -107,17 +113,38 @@ def _rewritings(text: str) -> list[tuple[int, int, str]]:
     if signs and DISGUISED_DOMAIN.search(text):
         for m in DISGUISED_EMAIL.finditer(text):
             changes += [(s.start(), s.end(), "@" if s[1] else ".") for s in EMAIL_SIGN.finditer(text, m.start(), m.end())]
-    if sum(map(SPELLED_DIGITS.__contains__, words)) < 3:
-        return changes
-    for m in SPELLED_RUN.finditer(text):
-        if changes and any(a < m.end() and m.start() < b for a, b, _ in changes):
+    spelled = sum(map(SPELLED_DIGITS.__contains__, words))
+    taken = list(changes)
+    for m in SPELLED_RUN.finditer(text) if spelled >= 3 else ():
+        if any(a < m.end() and m.start() < b for a, b, _ in taken):
             continue
         digits = "".join(SPELLED_DIGITS.get(x[0].lower(), x[0]) for x in SPELLED_ITEM.finditer(m[0]))
         if len(WORD.findall(m[0])) >= 3:
             changes.append((m.start(), m.end(), digits))
+    if spelled or signs:
+        taken = list(changes)
+        for m in MIXED_RUN.finditer(text):
+            if not any(a < m.end() and m.start() < b for a, b, _ in taken):
+                changes += _mixed_changes(text, m.start(), m.end())
     return sorted(changes)
 
 
+def _mixed_changes(text: str, start: int, end: int) -> list[tuple[int, int, str]]:
+    """Rewrite the disguised parts of a number; single digits next to a spelled one join it."""
+    parts, changes = list(MIXED_PART.finditer(text, start, end)), []
+    for part, after in zip(parts, [*parts[1:], None], strict=True):
+        if part["dot"]:
+            changes.append((part.start(), part.end(), "."))
+        elif part["plus"]:
+            changes.append((part.start(), part.end(), "+"))
+        else:
+            single = after and not after["dot"] and len(part["number"] or "1") == len(after["number"] or "1") == 1
+            joins = single and (part["word"] or after["word"]) and text[part.end()] != "."
+            if part["word"] or joins:
+                changes.append((part.start(), after.start() if joins else part.end(), SPELLED_DIGITS.get(part[0].lower(), part[0])))
+    return changes
+
+
 def disguised_spans(text: str) -> list[Span]:
     """(start, kind, end) in ``text`` of identifiers that show only after rewriting."""
     letters = text
