@@ -1,7 +1,9 @@
 """Secrets in texts: known forms, and strings that look random.
 
 Assignments to secret-like names, access keys and long hex runs are found by
-pattern. Besides these, long unbroken strings are tested for randomness. Each
+pattern. Besides these, long unbroken strings are tested for randomness if they
+hold a digit or turn from small to capital letters at least twice, which ordinary
+long words do not; random letters of one case alone are not tested. Each
 is read in the narrowest encoding its characters allow, and three tests ask
 whether its symbols could be random draws: chi-squared for equal use of the
 alphabet, the number of runs above and below its middle, and correlation of
@@ -23,7 +25,7 @@ from vigia.llm.frames import id_and_text, read_documents, stored
 ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 LONG_HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
-UNBROKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}+"
+UNBROKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9]|(?:[A-Za-z+/_-]*?[a-z][A-Z]){2})[A-Za-z0-9+/_-]{20,}+"
 KINDS = ("assign", "access", "hex", "random")
 ENCODINGS = (
     (r"^[0-9a-f]+$", "0123456789abcdef"),
