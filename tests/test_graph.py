@@ -1,13 +1,18 @@
 """Mention graph: relational parts against DuckDB, iterative parts against brute force."""
 
+import time
 from collections import Counter, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same
 from tests.test_reports import hand_tables
 from vigia.operators import graph as G
+from vigia.operators.communities import communities, community_modularity
 from vigia.plans import graph as P
+from vigia.plans.communities import COMMUNITY_TOPIC_PROFILE_SQL, topic_communities, topic_profile
+from vigia.sources.tables import read_table
 
 
 @pytest.mark.parametrize(
@@ -116,23 +121,88 @@ def test_long_chain_is_one_component(spark):
 
 def _communities(spark, pairs):
     groups = {}
-    for r in G.communities(spark.createDataFrame(pairs, "src bigint, dst bigint")).collect():
+    for r in communities(spark.createDataFrame(pairs, "src bigint, dst bigint")).collect():
         groups.setdefault(r["community_id"], set()).add(r["id"])
+        assert r["community_size"] >= len(groups[r["community_id"]])
     assert all(min(members) == name for name, members in groups.items())
     return sorted(map(sorted, groups.values()))
 
 
 def test_communities(spark):
-    assert _communities(spark, [(1, 2)]) == [[1, 2]]
+    assert _communities(spark, []) == _communities(spark, [(1, 1), (2, None)]) == []
+    assert _communities(spark, [(1, 2), (2, 1), (1, 2)]) == [[1, 2]]
     assert _communities(spark, [(9, 1), (9, 2), (9, 3), (9, 4)]) == [[1, 2, 3, 4, 9]]
     dense = [(a + s, b + s) for s in (0, 10) for a in range(1, 6) for b in range(1, a)]
     assert _communities(spark, [*dense, (5, 11)]) == [[1, 2, 3, 4, 5], [11, 12, 13, 14, 15]]
 
 
-def test_community_modularity_adds_up(spark):
-    edges = _edges(spark)
-    rows = G.community_modularity(edges, G.communities(edges)).collect()
-    links = {frozenset(a) for a in ARCS if a[0] != a[1]}
+def _plain_modularity(links):
+    """Modularity after moving one vertex, then one community, at a time until no move helps."""
+    weights, degree = {}, Counter()
+    for a, b in links:
+        weights.setdefault(a, Counter())[b] += 1
+        weights.setdefault(b, Counter())[a] += 1
+        degree.update((a, b))
+    ends, place, inner = 2 * len(links), {v: v for v in weights}, Counter()
+    while True:
+        label, total, moved, moving = {v: v for v in weights}, Counter(degree), False, True
+        while moving:
+            moving = False
+            for v in sorted(weights):
+                to = Counter()
+                for u, w in weights[v].items():
+                    to[label[u]] += w
+                total[label[v]] -= degree[v]
+                best = max([label[v], *sorted(to)], key=lambda c: to[c] * ends - degree[v] * total[c])
+                moving |= best != label[v]
+                label[v] = best
+                total[best] += degree[v]
+            moved |= moving
+        if not moved:
+            return sum(inner.values()) / ends - sum((d / ends) ** 2 for d in degree.values())
+        place = {v: label[c] for v, c in place.items()}
+        smaller, insides, degrees = {}, Counter(), Counter()
+        for v, near in weights.items():
+            degrees[label[v]] += degree[v]
+            insides[label[v]] += inner[v]
+            smaller.setdefault(label[v], Counter())
+            for u, w in near.items():
+                if label[u] == label[v]:
+                    insides[label[v]] += w
+                else:
+                    smaller[label[v]][label[u]] += w
+        weights, inner, degree = smaller, insides, degrees
+
+
+def test_communities_are_nearly_as_good_as_sequential_ones(spark, folder):
+    """On the mention graph, and in bounded time; their shares of modularity add up."""
+    edges = P.mention_graph(spark, folder)[0].select("src", "dst").distinct().cache()
+    began = time.monotonic()
+    members = communities(edges).cache()
+    rows = community_modularity(edges, members).collect()
+    assert time.monotonic() - began < 180
+    links = {(min(r), max(r)) for r in edges.collect() if r[0] != r[1]}
     assert sum(r["degree_sum"] for r in rows) == 2 * len(links)
-    assert sum(r["community_size"] for r in rows) == len({v for link in links for v in link})
-    assert sum(r["modularity"] for r in rows) > 0.3
+    assert sum(r["community_size"] for r in rows) == len({v for link in links for v in link}) == members.count()
+    assert sum(r["modularity"] for r in rows) > 0.95 * _plain_modularity(sorted(links))
+
+
+def test_topic_profile(spark, folder, duck):
+    tweets = read_table(spark, folder, "tweets")
+    circles = tweets.where("user_id % 3 > 0").select(F.col("user_id").alias("id"), (F.col("user_id") % 5).alias("community_id")).distinct()
+    members = circles.toPandas()
+    duck.register("members", members)
+    assert_same(topic_profile(tweets, circles), duck, COMMUNITY_TOPIC_PROFILE_SQL)
+
+
+def test_topic_communities(spark):
+    tweets, users = hand_tables(spark)
+    got = {r["id"]: (r["screen_name"], r["posts"], r["mentions"], r["community_size"]) for r in topic_communities(tweets, users).collect()}
+    edges = G.mention_edges(tweets, G.handle_index(users), with_text=False).collect()
+    authors = {r["user_id"]: set() for r in tweets.collect()}
+    for r in tweets.collect():
+        authors[r["user_id"]].add(r["id"])
+    linked = {v for a, b in edges if a != b for v in (a, b)}
+    assert set(got) == linked
+    for v, (_, posts, mentions, _) in got.items():
+        assert posts == len(authors.get(v, ())) and mentions == sum(1 for a, b in edges if b == v != a)

@@ -14,7 +14,6 @@ import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from vigia.functions.text import handle_of, mention_handles
 from vigia.schemas import USER_COLUMNS
@@ -267,70 +266,3 @@ def triangles(edges: DataFrame) -> DataFrame:
     )
     all_vertices = arcs.select(F.col("v").alias("id")).distinct()
     return all_vertices.join(per_vertex, "id", "left").select("id", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"))
-
-
-def communities(edges: DataFrame) -> DataFrame:
-    """Communities of the simple undirected graph, by growing modularity.
-
-    Every vertex starts alone. In each round a community asks to join the
-    neighbour, among those with a larger (degree, id), whose union with it
-    raises modularity most; neighbours that ask nobody themselves take in their
-    applicants, best gain first, while each one still raises modularity given
-    those before it. Unions of one round do not touch each other, so modularity
-    rises with every round, and the loop ends when no union would raise it. The
-    result does not depend on the order of rows or on a number of rounds.
-
-    Returns ``id``, ``community_id`` (its smallest member) and
-    ``community_size``.
-    """
-    links = simple_undirected(edges).select("a", "b", F.lit(1.0).alias("w")).checkpoint()
-    m = float(links.count())
-    ends = links.select(F.col("a").alias("id")).union(links.select("b"))
-    degrees = ends.groupBy("id").agg(F.count(F.lit(1)).cast("double").alias("degree")).checkpoint()
-    labels = degrees.select("id", F.col("id").alias("community_id"))
-    while True:
-        sides = both_directions(links, "w").withColumnsRenamed({"v": "id", "u": "to"})
-        ranked = sides.join(degrees, "id").join(degrees.select(F.col("id").alias("to"), F.col("degree").alias("to_degree")), "to")
-        gain = F.col("w") / m - F.col("degree") * F.col("to_degree") / (2 * m * m)
-        upward = F.struct("degree", "id") < F.struct("to_degree", "to")
-        asked = (
-            ranked.withColumn("gain", gain)
-            .where(upward & (F.col("gain") > 1e-12))
-            .groupBy("id", "degree")
-            .agg(F.max(F.struct("gain", (-F.col("to")).alias("to"))).alias("best"))
-            .select("id", "degree", F.col("best.gain").alias("gain"), (-F.col("best.to")).alias("to"))
-            .checkpoint()
-        )
-        if asked.isEmpty():
-            break
-        free = asked.join(asked.select(F.col("id").alias("to")), "to", "left_anti")
-        earlier = Window.partitionBy("to").orderBy(F.desc("gain"), "id").rowsBetween(Window.unboundedPreceding, -1)
-        before = F.coalesce(F.sum("degree").over(earlier), F.lit(0.0))
-        joined = free.withColumn("left", F.col("gain") - F.col("degree") * before / (2 * m * m)).where("left > 0").select("id", "to").checkpoint()
-
-        def moved(frame: DataFrame, column: str) -> DataFrame:
-            target = joined.select(F.col("id").alias(column), F.col("to").alias("_to"))
-            return frame.join(target, column, "left").withColumn(column, F.coalesce("_to", column)).drop("_to")
-
-        links = moved(moved(links, "a"), "b").where("a != b")
-        links = links.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("w").alias("w")).checkpoint()
-        degrees = moved(degrees, "id").groupBy("id").agg(F.sum("degree").alias("degree")).checkpoint()
-        labels = moved(labels, "community_id").checkpoint()
-    members = labels.groupBy("community_id").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("community_size"))
-    return labels.join(members, "community_id").select("id", F.col("first").alias("community_id"), "community_size")
-
-
-def community_modularity(edges: DataFrame, members: DataFrame) -> DataFrame:
-    """Size, inner links, sum of degrees and share of modularity of each community."""
-    links = simple_undirected(edges)
-    m = float(links.count())
-    label = members.select("id", "community_id")
-    named = links.join(label.toDF("a", "ca"), "a").join(label.toDF("b", "cb"), "b")
-    inner = named.where("ca = cb").groupBy(F.col("ca").alias("community_id")).agg(F.count(F.lit(1)).alias("inner_links"))
-    ends = named.select(F.explode(F.array("ca", "cb")).alias("community_id")).groupBy("community_id").agg(F.count(F.lit(1)).alias("degree_sum"))
-    sizes = members.groupBy("community_id").agg(F.count(F.lit(1)).alias("community_size"))
-    links_in = F.coalesce("inner_links", F.lit(0))
-    return sizes.join(ends, "community_id").join(inner, "community_id", "left").select(
-        "community_id", "community_size", links_in.alias("inner_links"), "degree_sum",
-        (links_in / m - F.pow(F.col("degree_sum") / (2 * m), F.lit(2.0))).alias("modularity"),
-    )

@@ -5,7 +5,7 @@ The original program ranks users by how often they are mentioned
 degrees are labelled with every screen name logged for an id and reduced to
 distinct (screen_name, degree) pairs, so a renamed user is listed under each
 name. The same edges feed reciprocity, co-mentions, PageRank, components,
-reachability, triangles and communities.
+reachability and triangles.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from vigia.session import run_dir, shared_dir
 from vigia.sources.tables import read_table
 
 
-def _edges(spark: SparkSession, folder: str, with_text: bool = False) -> tuple[DataFrame, DataFrame]:
+def mention_graph(spark: SparkSession, folder: str, with_text: bool = False) -> tuple[DataFrame, DataFrame]:
     tweets = read_table(spark, folder, "tweets")
     users = read_table(spark, folder, "users")
     return G.mention_edges(tweets, G.handle_index(users), with_text=with_text), users
@@ -60,7 +60,7 @@ def degree_lines(influencers: DataFrame, influenced: DataFrame) -> DataFrame:
 # The spelling 'influencied' is the graph program's own report wording.
 def run_degree_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     shared_dir(spark)
-    edges, users = _edges(spark, folder)
+    edges, users = mention_graph(spark, folder)
     edges = edges.checkpoint()
     return degree_lines(top_influencers(edges, users), top_influenced(edges, users))
 
@@ -174,33 +174,33 @@ def run_handle_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_mention_edges(spark: SparkSession, folder: str) -> DataFrame:
-    return _edges(spark, folder, with_text=True)[0]
+    return mention_graph(spark, folder, with_text=True)[0]
 
 
 def run_in_degrees(spark: SparkSession, folder: str) -> DataFrame:
-    return G.in_degrees(_edges(spark, folder)[0])
+    return G.in_degrees(mention_graph(spark, folder)[0])
 
 
 def run_out_degrees(spark: SparkSession, folder: str) -> DataFrame:
-    return G.out_degrees(_edges(spark, folder)[0])
+    return G.out_degrees(mention_graph(spark, folder)[0])
 
 
 def run_influencer_degrees(spark: SparkSession, folder: str) -> DataFrame:
-    edges, users = _edges(spark, folder)
+    edges, users = mention_graph(spark, folder)
     return G.label_degrees(G.in_degrees(edges), users, "in_degree")
 
 
 def run_influenced_degrees(spark: SparkSession, folder: str) -> DataFrame:
-    edges, users = _edges(spark, folder)
+    edges, users = mention_graph(spark, folder)
     return G.label_degrees(G.out_degrees(edges), users, "out_degree")
 
 
 def run_top_influencers(spark: SparkSession, folder: str) -> DataFrame:
-    return top_influencers(*_edges(spark, folder))
+    return top_influencers(*mention_graph(spark, folder))
 
 
 def run_top_influenced(spark: SparkSession, folder: str) -> DataFrame:
-    return top_influenced(*_edges(spark, folder))
+    return top_influenced(*mention_graph(spark, folder))
 
 
 def run_graph_vertices(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +209,7 @@ def run_graph_vertices(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_property_graph_vertices(spark: SparkSession, folder: str) -> DataFrame:
     """Complete vertex set; the vertices and the edges are written as two tables."""
-    edges, users = _edges(spark, folder, with_text=True)
+    edges, users = mention_graph(spark, folder, with_text=True)
     out = run_dir(spark, "property_graph")
     edges.write.parquet(f"{out}/edges")
     edges = spark.read.parquet(f"{out}/edges")
@@ -218,7 +218,7 @@ def run_property_graph_vertices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_influence_vs_reach(spark: SparkSession, folder: str) -> DataFrame:
-    edges, users = _edges(spark, folder)
+    edges, users = mention_graph(spark, folder)
     vertices = G.graph_vertices(users).select("id", "screen_name", "followers_count")
     joined = G.in_degrees(edges).join(vertices, "id", "left")
     ratio = F.when(F.col("followers_count").isNull() | (F.col("followers_count") == 0), F.lit(None)).otherwise(
@@ -228,7 +228,7 @@ def run_influence_vs_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_mention_reciprocity(spark: SparkSession, folder: str) -> DataFrame:
-    return G.reciprocity(_edges(spark, folder)[0])
+    return G.reciprocity(mention_graph(spark, folder)[0])
 
 
 def run_co_mentioned_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,14 +237,14 @@ def run_co_mentioned_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_mention_components(spark: SparkSession, folder: str) -> DataFrame:
-    _edges_df = _edges(spark, folder)[0]
+    _edges_df = mention_graph(spark, folder)[0]
     shared_dir(spark)
     return G.connected_components(_edges_df)
 
 
 def run_mention_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     shared_dir(spark)
-    return G.pagerank(_edges(spark, folder)[0])
+    return G.pagerank(mention_graph(spark, folder)[0])
 
 
 def run_mention_hops_from_top_author(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +258,7 @@ def run_mention_hops_from_top_author(spark: SparkSession, folder: str) -> DataFr
         .orderBy(F.desc("n"), F.asc("user_id"))
         .first()
     )
-    edges = _edges(spark, folder)[0]
+    edges = mention_graph(spark, folder)[0]
     if busiest is None:
         return spark.createDataFrame([], "id bigint, hops int")
     return G.reachable_hops(edges, busiest["user_id"])
@@ -266,17 +266,4 @@ def run_mention_hops_from_top_author(spark: SparkSession, folder: str) -> DataFr
 
 def run_mention_triangles(spark: SparkSession, folder: str) -> DataFrame:
     shared_dir(spark)
-    return G.triangles(_edges(spark, folder)[0])
-
-
-def run_mention_communities(spark: SparkSession, folder: str) -> DataFrame:
-    """Communities of users who mention each other."""
-    shared_dir(spark)
-    return G.communities(_edges(spark, folder)[0])
-
-
-def run_community_modularity(spark: SparkSession, folder: str) -> DataFrame:
-    """How well each community of the mention graph stands apart from the rest."""
-    shared_dir(spark)
-    edges = _edges(spark, folder)[0].select("src", "dst").checkpoint()
-    return G.community_modularity(edges, G.communities(edges))
+    return G.triangles(mention_graph(spark, folder)[0])

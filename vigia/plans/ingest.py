@@ -15,6 +15,7 @@ from vigia.plans import graph as graph_plans
 from vigia.plans import reports
 from vigia.schemas import PLACE_SCHEMA, TWEET_SCHEMA, USER_SCHEMA
 from vigia.session import run_dir, shared_dir
+from vigia.sources.archive import archive_lines, archive_summary
 from vigia.sources.delimited import read_delimited, write_delimited
 from vigia.sources.lines import lenient_scan, read_export_lines, strict_parse
 from vigia.sources.store import store_report
@@ -90,6 +91,23 @@ def run_user_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_to_tables(_lines(spark, folder, "user_lines"), USER_SCHEMA, run_dir(spark, "ingest_users"))[1]
 
 
+DAILY_EXPORT_ARCHIVE_SQL = f"""
+WITH b AS (SELECT *, TRY_CAST(nullif(regexp_extract(path, '(^|/)[^/]+-([0-9]+)/[^/]+$', 2), '') AS BIGINT) AS ms FROM tweet_lines),
+r AS (SELECT path, count(*) AS rejected FROM ({TWEET_LINE_REJECTS_SQL}) x GROUP BY path),
+p AS (SELECT path, any_value(ms) AS ms, count(*) AS lines FROM b GROUP BY path)
+SELECT CAST(epoch_ms(ms) AS DATE) AS day, count(DISTINCT ms) AS batches, CAST(sum(lines) AS BIGINT) AS lines,
+       CAST(sum(lines) - coalesce(sum(rejected), 0) AS BIGINT) AS accepted, CAST(coalesce(sum(rejected), 0) AS BIGINT) AS rejected
+FROM p LEFT JOIN r ON r.path = p.path GROUP BY 1
+"""
+
+
+def run_daily_export_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the exported posts by day and account for every line."""
+    archive = run_dir(spark, "archive")
+    archive_lines(_lines(spark, folder, "tweet_lines"), archive)
+    return archive_summary(spark, archive)
+
+
 def run_delimited_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the posts as comma-separated text and read them back with the posts schema."""
     out = run_dir(spark, "delimited_roundtrip")

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.functions.time import parse_post_time, utc_hour_start
+from vigia.functions.time import parse_post_time, post_time_text, utc_hour_start
 from vigia.session import run_dir
+from vigia.sources.store import store_report
 from vigia.sources.tables import read_table
 
 _TS3 = """
@@ -58,6 +59,24 @@ def run_hourly_volume_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_volume_by_date(read_table(spark, folder, "tweets"))
 
 
+def uniform_post_times(tweets: DataFrame) -> DataFrame:
+    """Every row with its creation time in the feed's own form, in UTC; null where it cannot be read.
+
+    Reports that read only that form then count posts written on a local clock too.
+    """
+    return tweets.withColumn("created_at", post_time_text(parse_post_time("created_at"))).select(*tweets.columns)
+
+
+UNIFORM_POST_TIMES_SQL = f"""
+SELECT * REPLACE (strftime(timezone('UTC', {_TS3}), '%a %b %d %H:%M:%S +0000 %Y') AS created_at) FROM tweets
+"""
+
+
+def run_uniform_post_times(spark: SparkSession, folder: str) -> DataFrame:
+    """The collected posts with uniform times, written as a table that the reports can read."""
+    return store_report(uniform_post_times(read_table(spark, folder, "tweets")), run_dir(spark, "uniform_post_times"))
+
+
 # ------------------------------------------------------------- validation
 
 def failure_reason() -> F.Column:
@@ -91,6 +110,43 @@ def run_validate_collected_tweets(spark: SparkSession, folder: str) -> DataFrame
     return validate_tweets(read_table(spark, folder, "tweets"), run_dir(spark, "validate_tweets"))[1]
 
 
+# ---------------------------------------------------------- amplification
+
+def amplified_authors(tweets: DataFrame) -> DataFrame:
+    """Per author, the retweets and quotes of their posts and how many authors made them.
+
+    A post is a distinct id, its author the largest user id in its rows. Links
+    between posts are reduced to distinct pairs before authors are looked up, so
+    repeated rows change nothing and a replay costs no second lookup.
+    """
+    posts = tweets.where("id IS NOT NULL").groupBy("id").agg(F.max("user_id").alias("author"))
+    links = F.array(
+        *[F.struct(F.lit(column == "quoted_status_id").alias("quote"), F.col(column).alias("spread")) for column in ("retweeted_status_id", "quoted_status_id")]
+    )
+    pairs = tweets.select("id", F.explode(links).alias("link")).select("id", "link.*").where("spread >= 1 AND spread != id").distinct()
+    spreaders = posts.select("id", F.col("author").alias("spreader"))
+    found = pairs.join(posts.where("author IS NOT NULL").toDF("spread", "user_id"), "spread").join(spreaders, "id")
+    return found.groupBy("user_id").agg(
+        F.count_if(~F.col("quote")).alias("retweets"), F.count_if("quote").alias("quotes"), F.count_distinct("spreader").alias("spreaders")
+    )
+
+
+AMPLIFIED_AUTHORS_SQL = """
+WITH post AS (SELECT id, max(user_id) AS author FROM tweets WHERE id IS NOT NULL GROUP BY id),
+link AS (SELECT id, retweeted_status_id AS spread, false AS quote FROM tweets
+         UNION SELECT id, quoted_status_id, true FROM tweets)
+SELECT o.author AS user_id, count(*) FILTER (WHERE NOT quote) AS retweets, count(*) FILTER (WHERE quote) AS quotes,
+       count(DISTINCT s.author) AS spreaders
+FROM link JOIN post o ON o.id = link.spread JOIN post s ON s.id = link.id
+WHERE link.spread >= 1 AND link.spread <> link.id AND o.author IS NOT NULL GROUP BY 1
+"""
+
+
+def run_amplified_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Whose collected posts others spread."""
+    return amplified_authors(read_table(spark, folder, "tweets"))
+
+
 # ------------------------------------------------------------- profiles
 
 def post_kind_by_author(tweets: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.functions.text import ASCII_WORD, word_list, word_ngrams
+from vigia.functions.text import ASCII_WORD, UNICODE_WORD, word_list, word_ngrams
 from vigia.functions.time import written_hour
 from vigia.session import run_dir
 from vigia.sources.store import store_report
@@ -207,3 +207,16 @@ def run_common_expressions(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_top_common_expressions(spark: SparkSession, folder: str) -> DataFrame:
     return top_common_expressions(read_table(spark, folder, "tweets"))
+
+
+ACCENTED_EXPRESSIONS_SQL = """
+WITH w AS (SELECT id, regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}_]+') AS ws FROM tweets WHERE id IS NOT NULL AND text IS NOT NULL),
+t AS (SELECT id, unnest(list_concat(ws, list_transform(range(1, len(ws)), lambda i: ws[i] || ' ' || ws[i + 1]),
+                                    list_transform(range(1, len(ws) - 1), lambda i: ws[i] || ' ' || ws[i + 1] || ' ' || ws[i + 2]))) AS ngram FROM w)
+SELECT ngram, count(DISTINCT id) AS count FROM t WHERE length(ngram) > 6 GROUP BY ngram HAVING count(DISTINCT id) > 20
+"""
+
+
+def run_accented_expressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Common expressions of up to three words, accented words whole."""
+    return common_expressions(read_table(spark, folder, "tweets"), most_words=3, word=UNICODE_WORD)

@@ -19,12 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigia.functions.text import hashtags, lexicon_phrases_in, matches_lexicon, mention_handles, padded_words
+from vigia.functions.text import hashtags, lexicon_phrases_in, matches_lexicon, mention_handles, padded_words, tokens
 from vigia.functions.time import parse_offset_time, utc_day, utc_hour_start
 from vigia.operators import entities
 from vigia.operators.threads import reply_threads
 from vigia.operators.windows import hashtag_occurrences, rank_in_window, window_counts
 from vigia.plans.reports import top_authors
+from vigia.schemas import LEXICON
 from vigia.session import shared_dir
 from vigia.sources.tables import read_statuses
 
@@ -279,6 +280,35 @@ def run_lexicon_term_daily(spark: SparkSession, folder: str) -> DataFrame:
     return lexicon_term_daily(_statuses(spark, folder))
 
 
+def lexicon_rule_coverage(statuses: DataFrame, terms: tuple[str, ...] = LEXICON) -> DataFrame:
+    """Distinct statuses per lexicon entry by the token rule and by whole words, and what the first misses.
+
+    Every entry has a row, also one that no status holds. An id that matches by
+    token in one of its rows is not missed.
+    """
+    texts = statuses.where("id IS NOT NULL").select("id", tokens(F.lower("text")).alias("tokens"), padded_words("text").alias("words"))
+    entries = [F.struct(F.lit(t).alias("term"), F.array_contains("tokens", t).alias("token"), F.contains("words", F.lit(f" {t} ")).alias("word")) for t in terms]
+    found = texts.select("id", F.explode(F.array(*entries)).alias("e")).select("id", "e.*").where("token OR word")
+    per_id = found.groupBy("term", "id").agg(F.max("token").alias("token"))
+    counts = per_id.groupBy("term").agg(F.count_if("token").alias("token_statuses"), F.count(F.lit(1)).alias("word_statuses"))
+    every = statuses.sparkSession.createDataFrame([(t,) for t in terms], "term string").join(counts, "term", "left")
+    every = every.select("term", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("token_statuses", "word_statuses")])
+    return every.withColumn("missed", F.col("word_statuses") - F.col("token_statuses"))
+
+
+LEXICON_RULE_COVERAGE_SQL = "WITH " + _PHRASES_SQL + f""",
+k AS (SELECT DISTINCT id, term FROM (SELECT id, unnest(string_split(lower(text), ' ')) AS term FROM statuses WHERE id IS NOT NULL) x
+      WHERE list_contains({_LEXICON_SQL}, term))
+SELECT t.term, count(DISTINCT k.id) AS token_statuses, count(DISTINCT m.id) AS word_statuses,
+       count(DISTINCT m.id) FILTER (WHERE k.id IS NULL) AS missed
+FROM t LEFT JOIN m ON m.term = t.term LEFT JOIN k ON k.term = t.term AND k.id = m.id GROUP BY t.term
+"""
+
+
+def run_lexicon_rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return lexicon_rule_coverage(_statuses(spark, folder))
+
+
 # ---------------------------------------------------------------- hashtags
 
 def hashtag_counts(statuses: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vigia.operators.entities import flatten_places, flatten_tweets, flatten_users, matching
 from vigia.schemas import LEXICON, PLACE_COLUMNS, USER_COLUMNS
-from vigia.streaming.source import status_stream, write_batch
+from vigia.streaming.source import decode_feed, status_stream, write_batch
 
 ENTITIES = ("tweets", "users", "places")
 
@@ -35,6 +35,20 @@ SELECT id, text, created_at, CAST(in_reply_to_status_id AS VARCHAR) AS in_reply_
 FROM statuses WHERE {_MATCH}
 """
 
+_PHRASE_MATCH = """
+list_bool_or(list_transform(['maria da penha', 'assédio', 'feminicídio', 'violência doméstica', 'violência sexual',
+    'violência familiar', 'estupro', 'assedio', 'feminicidio', 'violencia domestica', 'violencia sexual', 'violencia familiar'],
+    lambda term: contains(' ' || regexp_replace(lower(text), '[^\\p{L}\\p{M}\\p{N}_]+', ' ', 'g') || ' ', ' ' || term || ' ')))
+"""
+COLLECT_BY_PHRASE_SQL = COLLECT_MATCHING_STATUSES_SQL.replace(_MATCH, _PHRASE_MATCH)
+
+#: With a notice for every id that is a multiple of 50.
+COLLECTOR_DELETIONS_SQL = f"""
+WITH gone AS (SELECT DISTINCT id FROM statuses WHERE id % 50 = 0)
+SELECT * FROM ({COLLECT_MATCHING_STATUSES_SQL}) c
+WHERE id NOT IN (FROM gone) AND (retweeted_status_id IS NULL OR retweeted_status_id NOT IN (FROM gone))
+"""
+
 COLLECTED_USERS_SQL = (
     "SELECT "
     + ", ".join(f'"user".{c} AS {c}' for c in USER_COLUMNS)
@@ -89,6 +103,46 @@ def start_collector(
     return stream.start()
 
 
+def start_feed_collector(
+    payloads: DataFrame,
+    out: str,
+    checkpoint: str,
+    terms: Iterable[str] = LEXICON,
+    trigger: str | None = "30 seconds",
+    phrases: bool = False,
+) -> StreamingQuery:
+    """Start the collector over a stream of the live feed's JSON messages (column ``value``).
+
+    Besides the three entities of matching statuses, every batch writes the ids
+    of deletion notices (``deletions``) and the messages that cannot be read
+    (``quarantine``), unchanged.
+    """
+    write_entities = collector_batch_writer(out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_entities(matching(batch.where("status IS NOT NULL").select("status.*"), tuple(terms), phrases), batch_id)
+            write_batch(batch.where("deleted_id IS NOT NULL").select(F.col("deleted_id").alias("id")), f"{out}/deletions", batch_id)
+            write_batch(batch.where("unreadable IS NOT NULL").select(F.col("unreadable").alias("message")), f"{out}/quarantine", batch_id)
+        finally:
+            batch.unpersist()
+
+    stream = decode_feed(payloads).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    stream = stream.trigger(availableNow=True) if trigger is None else stream.trigger(processingTime=trigger)
+    return stream.start()
+
+
+def without_deleted(posts: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Collected posts without those that a notice names and without their retweets, which repeat the deleted text.
+
+    Replies and quotes stay. Notices and posts may come in any order and repeat.
+    """
+    gone = deletions.select(F.col("id").alias("gone")).where("gone IS NOT NULL").distinct()
+    kept = posts.join(gone, F.col("id") == F.col("gone"), "left_anti")
+    return kept.join(gone, F.col("retweeted_status_id") == F.col("gone"), "left_anti")
+
+
 def read_collected(spark: SparkSession, out: str, entity: str) -> DataFrame:
     """All rows the collector wrote for ``entity``, across batches."""
     return spark.read.parquet(f"{out}/{entity}").drop("batch_id")

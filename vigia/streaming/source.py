@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigia.schemas import STATUS_SCHEMA
 
@@ -24,17 +25,34 @@ def status_stream(spark: SparkSession, source: str | DataFrame, max_files_per_tr
     return reader.parquet(source)
 
 
-def decode_statuses(payloads: DataFrame, column: str = "value") -> DataFrame:
-    """Nested statuses from JSON payloads, one per row, as text or bytes.
+def decode_feed(payloads: DataFrame, column: str = "value") -> DataFrame:
+    """The live feed's JSON messages, one per row, as text or bytes, each sent one of three ways.
 
-    Missing reply and quote ids become -1. A payload without an arrival time
-    gets that of its micro-batch. What is no status (notices, broken JSON) has
-    no id and is left out.
+    ``status`` holds a nested status, ``deleted_id`` the status that a deletion
+    notice names, and ``unreadable`` a message, unchanged, that is neither:
+    broken JSON, a value of the wrong type, or another kind of notice. In a
+    status, missing reply and quote ids become -1, and a missing arrival time
+    that of its micro-batch. Fields that are not declared are ignored.
     """
-    parsed = payloads.select(F.from_json(F.col(column).cast("string"), STATUS_SCHEMA).alias("s")).select("s.*")
-    absent = {c: F.coalesce(c, F.lit(-1)) for c in ("in_reply_to_status_id", "in_reply_to_user_id", "quoted_status_id")}
-    arrival = F.coalesce("received_at", F.current_timestamp())
-    return parsed.where(F.col("id").isNotNull()).withColumns({**absent, "received_at": arrival})
+    notice = T.StructType([T.StructField("status", T.StructType([T.StructField("id", T.LongType())]))])
+    extra = [T.StructField("delete", notice), T.StructField("_broken", T.StringType())]
+    message = F.col(column).cast("string")
+    options = {"columnNameOfCorruptRecord": "_broken"}
+    parsed = payloads.select(message.alias("message"), F.from_json(message, T.StructType([*STATUS_SCHEMA.fields, *extra]), options).alias("m"))
+    absent = {c: F.coalesce(f"m.{c}", F.lit(-1)) for c in ("in_reply_to_status_id", "in_reply_to_user_id", "quoted_status_id")}
+    absent["received_at"] = F.coalesce("m.received_at", F.current_timestamp())
+    status = F.struct(*[absent.get(c, F.col(f"m.{c}")).alias(c) for c in STATUS_SCHEMA.names])
+    whole = F.col("m._broken").isNull()
+    sent = parsed.select(
+        "message", F.when(whole & F.col("m.id").isNotNull(), status).alias("status"), F.when(whole, F.col("m.delete.status.id")).alias("deleted_id")
+    )
+    neither = F.col("status").isNull() & F.col("deleted_id").isNull()
+    return sent.select("status", "deleted_id", F.when(neither, F.col("message")).alias("unreadable"))
+
+
+def decode_statuses(payloads: DataFrame, column: str = "value") -> DataFrame:
+    """Only the statuses of :func:`decode_feed`."""
+    return decode_feed(payloads, column).where("status IS NOT NULL").select("status.*")
 
 
 def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
