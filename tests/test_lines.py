@@ -13,6 +13,7 @@ from vigia.plans import graph as graph_plans
 from vigia.plans import ingest, reports
 from vigia.schemas import TWEET_SCHEMA, USER_SCHEMA
 from vigia.session import run_dir
+from vigia.sources.archive import archive_lines, archive_summary, archived_posts, archived_rejects
 from vigia.sources.lines import lenient_scan, strict_ingest
 from vigia.sources.tables import read_table
 
@@ -229,3 +230,20 @@ def test_stored_ingest_keeps_every_line_once(spark):
     assert [tuple(r) for r in rejected.collect()] == [("b", "1,2", "short")]
     none, _ = ingest.ingest_to_tables(lines.limit(0), TWEET_SCHEMA, run_dir(spark, "test-ingest"))
     assert none.collect() == []
+
+
+def test_archiving_a_day_again_replaces_only_that_day(spark):
+    """Made-up lines of two days and of a file without a batch time."""
+    good = ",".join(["1", "text", "x", "-1", "-1", "n", "7", "p", "-1", "false", "0", "0", "0", "pt"])
+    first, second = 1_772_700_000_000, 1_772_700_000_000 + 86_400_000
+    rows = [(f"tweets.csv-{first}/part-0", good), (f"tweets.csv-{first}/part-1", "1,short"), (f"tweets.csv-{second}/part-0", good), ("notes.txt", good)]
+    archive = run_dir(spark, "test-archive")
+    archive_lines(spark.createDataFrame(rows, "path string, line string"), archive)
+    counts = lambda: {str(r["day"]): tuple(r)[1:] for r in archive_summary(spark, archive).collect()}
+    assert counts() == {"2026-03-05": (1, 2, 1, 1), "2026-03-06": (1, 1, 1, 0), "None": (0, 1, 1, 0)}
+    assert [tuple(r)[1:] for r in archived_rejects(spark, archive).collect()] == [(first, "1,short", "short")]
+    again = [(f"tweets.csv-{first + 30_000}/part-0", "1,short")] * 3
+    archive_lines(spark.createDataFrame(again, "path string, line string"), archive)
+    assert counts() == {"2026-03-05": (1, 3, 0, 3), "2026-03-06": (1, 1, 1, 0), "None": (0, 1, 1, 0)}
+    posts = archived_posts(spark, archive)
+    assert posts.columns == [*TWEET_SCHEMA.names, "day"] and [r["user_id"] for r in posts.collect()] == [7, 7]

@@ -9,14 +9,15 @@ from tests.conftest import TABLES, assert_same
 from vigia.plans import graph, ingest, posts, reports, statuses
 
 CASES = [
-    (reports, ["hourly_volume", "author_volume", "tweeting_authors", "term_document_frequency", "common_expressions"]),
+    (reports, ["hourly_volume", "author_volume", "accented_expressions", "tweeting_authors", "term_document_frequency", "common_expressions"]),
     (graph, ["handle_index", "mention_edges", "in_degrees", "out_degrees", "influencer_degrees", "graph_vertices",
              "property_graph_vertices", "mention_reciprocity", "co_mentioned_pairs", "mention_triangles"]),
     (statuses, ["duplicate_status_report", "user_latest_snapshot", "screen_name_history", "match_rate_by_hour",
                 "language_mix_by_day", "hashtag_first_seen", "hashtag_cooccurrence", "retweet_cascades",
-                "lexicon_phrase_matches", "reply_threads"]),
-    (posts, ["post_event_times", "validate_collected_tweets", "post_kind_by_author", "place_dimension", "country_volume"]),
-    (ingest, ["ingest_tweets_strict", "user_line_rejects", "delimited_roundtrip"]),
+                "lexicon_phrase_matches", "lexicon_rule_coverage", "reply_threads"]),
+    (posts, ["post_event_times", "uniform_post_times", "amplified_authors", "validate_collected_tweets",
+             "post_kind_by_author", "place_dimension", "country_volume"]),
+    (ingest, ["ingest_tweets_strict", "daily_export_archive", "user_line_rejects", "delimited_roundtrip"]),
 ]
 
 

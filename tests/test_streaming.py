@@ -87,12 +87,15 @@ def test_collector_matches_batch_and_survives_a_crash(spark):
     assert ids == [1, 3, 3, 5]
 
 
-def test_trending_stream_equals_batch(spark):
-    closing = [status(99, "", "00:00:00")]
+@pytest.mark.parametrize("lateness", ["1 second", "1 day"])
+def test_trending_stream_equals_batch(spark, lateness):
+    """With little lateness, windows reach back into earlier batches."""
+    # The second of two much later statuses completes all windows before the first.
+    closing = [status(98, "", "00:00:00"), status(99, "", "00:00:00")]
     source = land(spark, BATCHES + [closing], lambda df, i: _with_arrival(df, i).withColumn(
-        "created_at", F.when(F.col("id") == 99, F.lit("Thu Jan 01 00:00:00 +0000 2099")).otherwise(F.col("created_at"))))
+        "created_at", F.when(F.col("id") >= 98, F.concat(F.lit("Thu Jan 01 00:00:00 +0000 20"), F.col("id").cast("string"))).otherwise(F.col("created_at"))))
     out, ckpt = run_dir(spark, "test-trending"), run_dir(spark, "test-trending-ckpt")
-    analyses.start_trending(spark, source, out, ckpt, "1 day", trigger=None, max_files_per_trigger=1).awaitTermination()
+    analyses.start_trending(spark, source, out, ckpt, lateness, trigger=None, max_files_per_trigger=1).awaitTermination()
     got = collections.Counter(map(tuple, analyses.read_trending(spark, out).collect()))
     statuses = spark.createDataFrame([r for b in BATCHES for r in b], STATUS_SCHEMA)
     want = rank_in_window(window_counts(hashtag_occurrences(statuses, parse_offset_time("created_at"))))
@@ -269,3 +272,28 @@ def test_collector_takes_json_payloads_and_phrases(spark):
     posts = collector.read_collected(spark, out, "tweets").collect()
     assert [(r["id"], r["user_id"], r["in_reply_to_status_id_str"], r["quoted_status_id"]) for r in posts] == [(1, 7, "-1", -1)]
     assert [r["screen_name"] for r in collector.read_collected(spark, out, "users").collect()] == ["ana"]
+
+
+def test_feed_has_three_exits(spark):
+    # Made-up messages: two statuses, a deletion notice, a torn status, a number out of range, a limit notice and a blank line.
+    messages = [
+        '{"id": 1152921504606846977, "text": "estupro \\n \\"é\\" 🤦", "source": "web"}', '{"id": 2, "text": "bom dia"}',
+        '{"delete": {"status": {"id": 1152921504606846977}}}', '{"id": 4, "text": "estup', '{"id": 5, "text": "estupro", "retweet_count": 99999999999}',
+        '{"limit": {"track": 5}}', "",
+    ]
+    folder, out, ckpt = (run_dir(spark, f"test-feed{part}") for part in ("", "-out", "-ckpt"))
+    spark.createDataFrame([(m,) for m in messages], "value string").coalesce(1).write.text(folder)
+    for _ in range(2):
+        collector.start_feed_collector(spark.readStream.text(folder), out, ckpt, trigger=None).awaitTermination()
+    posts = collector.read_collected(spark, out, "tweets")
+    assert [(r["id"], r["text"]) for r in posts.collect()] == [(1152921504606846977, 'estupro \n "é" 🤦')]
+    deletions = collector.read_collected(spark, out, "deletions")
+    assert [r["id"] for r in deletions.collect()] == [1152921504606846977]
+    assert sorted(r["message"] for r in collector.read_collected(spark, out, "quarantine").collect()) == sorted(messages[3:])
+    assert collector.without_deleted(posts, deletions).count() == 0
+
+
+def test_deletions_take_retweets_along(spark):
+    posts = spark.createDataFrame([(1, None), (1, None), (2, 1), (3, 9), (None, None), (4, None)], "id bigint, retweeted_status_id bigint")
+    deletions = spark.createDataFrame([(1,), (1,), (None,), (77,)], "id bigint")
+    assert sorted(map(tuple, collector.without_deleted(posts, deletions).collect()), key=repr) == [(3, 9), (4, None), (None, None)]

@@ -21,6 +21,12 @@ def hashtag_occurrences(statuses: DataFrame, time_col: Column) -> DataFrame:
     return timed.select("ts", F.explode(hashtags("text")).alias("hashtag"))
 
 
+def pane_of(ts: Column, slide_seconds: int) -> Column:
+    """The start, in epoch seconds, of the slide-sized pane that holds ``ts``."""
+    epoch = F.unix_seconds(ts)
+    return epoch - F.pmod(epoch, F.lit(slide_seconds))
+
+
 def window_counts(
     occurrences: DataFrame, length_seconds: int = 300, slide_seconds: int = 1, bucket_seconds: int = 86400
 ) -> DataFrame:
@@ -28,8 +34,17 @@ def window_counts(
 
     Windows are [start, start + length) with starts on whole multiples of the
     slide since the epoch; ``length_seconds`` must be a multiple of
-    ``slide_seconds``. Occurrences are counted per (hashtag, pane); a pane of
-    n occurrences adds n to every window start in [pane - length + slide,
+    ``slide_seconds``. Occurrences are counted per (hashtag, pane) first.
+    """
+    pane = pane_of(F.col("ts"), slide_seconds).alias("pane")
+    panes = occurrences.groupBy(pane, "hashtag").agg(F.count(F.lit(1)).alias("n"))
+    return windows_of_panes(panes, length_seconds, slide_seconds, bucket_seconds)
+
+
+def windows_of_panes(panes: DataFrame, length_seconds: int, slide_seconds: int, bucket_seconds: int = 86400) -> DataFrame:
+    """:func:`window_counts` from counts ``n`` per (pane, hashtag).
+
+    A pane of n occurrences adds n to every window start in [pane - length + slide,
     pane]. That range is cut at bucket boundaries (a day by default) and each
     piece becomes a +n event at its first start and a -n event after its
     last. A running sum over each (hashtag, bucket), ordered by start, is the
@@ -43,9 +58,6 @@ def window_counts(
     bucket = max(bucket_seconds, length_seconds)
     bucket -= bucket % slide_seconds
     span = length_seconds - slide_seconds
-    epoch = F.unix_seconds("ts")
-    pane = (epoch - F.pmod(epoch, F.lit(slide_seconds))).alias("pane")
-    panes = occurrences.groupBy(pane, "hashtag").agg(F.count(F.lit(1)).alias("n"))
     first, last = F.col("pane") - F.lit(span), F.col("pane")
     pieces = panes.select(
         "hashtag",

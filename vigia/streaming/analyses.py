@@ -1,8 +1,8 @@
 """Stateful analyses of the status stream.
 
-* trending hashtags: counts in sliding event-time windows, emitted once per
-  window when the watermark passes it (append mode) and ranked inside the
-  micro-batch, where each closed window arrives whole;
+* trending hashtags: counts per second leave the state when the watermark
+  passes them (append mode); each micro-batch adds them up to the sliding
+  windows that they complete and ranks those;
 * running author volume and hourly matches: update-mode aggregations keyed
   so that a replay changes nothing, written as an update log whose newest
   row per key is the current value;
@@ -18,13 +18,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vigia.functions.text import hashtags, matches_lexicon
 from vigia.functions.time import parse_offset_time, utc_hour_start
-from vigia.operators.windows import rank_in_window
+from vigia.operators.windows import pane_of, rank_in_window, windows_of_panes
 from vigia.schemas import LEXICON
 from vigia.streaming.source import read_batches, read_latest, status_stream, write_batch
 
@@ -77,42 +77,17 @@ def _start(df: DataFrame, mode: str, checkpoint: str, trigger: str | None, batch
 
 # ------------------------------------------------------------ trending
 
-def trending_counts(statuses: DataFrame, time_col, lateness: str, length_seconds: int, slide_seconds: int) -> DataFrame:
-    """Streaming (window_start, window_end, hashtag, count) over sliding windows.
+def closed_panes(statuses: DataFrame, time_col: Column, lateness: str, slide_seconds: int) -> DataFrame:
+    """Streaming (pane, hashtag, n): occurrences per slide-sized pane, given out once the watermark passes the pane.
 
-    Every hashtag occurrence is spread over the starts of the windows that
-    contain it with one generated sequence, and the aggregation is keyed by
-    the window start, which carries the watermark. Each status also yields
-    one marker row dated at its own time, so statuses without hashtags move
-    event time forward too; the markers are dropped after the watermark (the
-    filter names the window start, which keeps it above the watermark node).
+    State holds one counter per pane and hashtag. Each status also counts under
+    a null hashtag, so that statuses without hashtags close panes too.
     """
-    if length_seconds % slide_seconds:
-        raise ValueError("the window length must be a whole multiple of the slide")
     timed = statuses.select(time_col.alias("ts"), "text").where(F.col("ts").isNotNull())
-    epoch = F.unix_seconds("ts")
-    pane = epoch - F.pmod(epoch, F.lit(slide_seconds))
-    starts = F.sequence(pane - F.lit(length_seconds - slide_seconds), pane, F.lit(slide_seconds))
-    cells = F.flatten(
-        F.transform(
-            hashtags("text"),
-            lambda tag: F.transform(starts, lambda start: F.struct(start.alias("s"), tag.alias("h"))),
-        )
-    )
-    marker = F.array(F.struct(pane.alias("s"), F.lit(None).cast("string").alias("h")))
-    rows = timed.select(F.explode(F.concat(cells, marker)).alias("c")).select(
-        F.timestamp_seconds("c.s").alias("window_start"), F.col("c.h").alias("hashtag")
-    )
-    tagged = rows.withWatermark("window_start", lateness).where(
-        F.col("hashtag").isNotNull() | F.col("window_start").isNull()
-    )
-    counts = tagged.groupBy("window_start", "hashtag").agg(F.count(F.lit(1)).alias("count"))
-    return counts.select(
-        "window_start",
-        (F.col("window_start") + F.expr(f"INTERVAL {length_seconds} SECONDS")).alias("window_end"),
-        "hashtag",
-        "count",
-    )
+    tags = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(hashtags("text"), F.array()))
+    rows = timed.select(F.timestamp_seconds(pane_of(F.col("ts"), slide_seconds)).alias("at"), F.explode(tags).alias("hashtag"))
+    counts = rows.withWatermark("at", lateness).groupBy("at", "hashtag").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(F.unix_seconds("at").alias("pane"), "hashtag", "n")
 
 
 def start_trending(
@@ -128,26 +103,42 @@ def start_trending(
     trigger: str | None = "1 second",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Rank the top ``k`` hashtags of every closed window, writing each window once.
-
-    A window start is final when the watermark (latest event time minus
-    ``lateness``) passes it; rows later than that are dropped by Spark, so
-    ``lateness`` must cover the largest arrival delay plus one window length
-    for every row to count. Append mode hands each closed window to the
-    batch function whole, where it is ranked and written.
+    """Rank the top ``k`` hashtags of every sliding window, writing each window once, when it is complete.
+
+    A pane is closed when the watermark (latest event time minus ``lateness``)
+    passes it; Spark drops what comes later, so ``lateness`` must exceed the
+    largest arrival delay for every row to count. A window is complete when its
+    last pane, or a later one, is closed. Windows reach back into panes closed
+    by earlier batches, so each batch hands the panes of the last window length
+    on to the next (``recent``), and its work depends on its own rows only.
     """
+    if length_seconds % slide_seconds:
+        raise ValueError("the window length must be a whole multiple of the slide")
     statuses = status_stream(spark, source, max_files_per_trigger)
     time_col = F.col("received_at") if by_arrival else parse_offset_time("created_at")
-    counts = trending_counts(statuses, time_col, lateness, length_seconds, slide_seconds)
+    recent = f"{out}/recent"
 
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(rank_in_window(batch, k), out, batch_id)
-
-    return _start(counts, "append", checkpoint, trigger, rank_batch)
+        panes, done = batch.persist(), None
+        try:
+            if batch_id > 0:
+                before = batch.sparkSession.read.schema(batch.schema).parquet(f"{recent}/batch_id={batch_id - 1}")
+                done = before.agg(F.max("pane")).first()[0]
+                panes = panes.unionByName(before)
+            last = panes.agg(F.max("pane")).first()[0]
+            write_batch(panes.where(F.col("pane") > (last or 0) - length_seconds), recent, batch_id)
+            counts = windows_of_panes(panes.where("hashtag IS NOT NULL"), length_seconds, slide_seconds)
+            last_pane = F.unix_seconds("window_end") - slide_seconds
+            complete = counts.where((last_pane <= F.lit(last)) & (last_pane > F.lit(done) if done is not None else F.lit(True)))
+            write_batch(rank_in_window(complete, k), f"{out}/windows", batch_id)
+        finally:
+            batch.unpersist()
+
+    return _start(closed_panes(statuses, time_col, lateness, slide_seconds), "append", checkpoint, trigger, rank_batch)
 
 
 def read_trending(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, out).select("window_start", "window_end", "hashtag", "count", "rank")
+    return read_batches(spark, f"{out}/windows").select("window_start", "window_end", "hashtag", "count", "rank")
 
 
 # ----------------------------------------------------- running aggregates
@@ -205,23 +196,20 @@ def start_dedup(
 ) -> StreamingQuery:
     """The first arrival of every status id, written once.
 
-    Each batch keeps its earliest copy of an id and leaves out ids that earlier
-    batches wrote. A batch replaces its own earlier attempt, so a restarted
-    query never writes an id twice.
+    State keeps the first copy of each id with the times of the first and the
+    latest batch that held it. An id is new, and written, while the two agree; a
+    batch repeated after a failure keeps its time. So a batch costs its own rows,
+    whatever was written before, and a restarted query writes no id twice.
     """
     statuses = status_stream(spark, source, max_files_per_trigger).where(F.col("id").isNotNull())
-    rows = statuses.select("id", "received_at", "created_at", F.col("user.id").alias("user_id"), "text")
-
-    def write_first(batch: DataFrame, batch_id: int) -> None:
-        order = F.struct(F.col("received_at").isNull(), "received_at", "created_at", "user_id", "text")
-        first = batch.groupBy("id").agg(F.min_by(F.struct("received_at", "created_at", "user_id", "text"), order).alias("r"))
-        first = first.select("id", "r.*")
-        if batch_id > 0:
-            written = read_batches(batch.sparkSession, out).where(F.col("batch_id") < batch_id)
-            first = first.join(written.select("id"), "id", "left_anti")
-        write_batch(first, out, batch_id)
-
-    return _start(rows, "append", checkpoint, trigger, write_first)
+    copy = F.struct(F.col("received_at").isNull().alias("late"), "received_at", "created_at", F.col("user.id").alias("user_id"), "text")
+    held = statuses.select("id", copy.alias("copy"), F.current_timestamp().alias("batch_at"))
+    first = held.groupBy("id").agg(F.min("copy").alias("copy"), F.min("batch_at").alias("since"), F.max("batch_at").alias("latest"))
+
+    def write_new(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.where("since = latest").select("id", "copy.received_at", "copy.created_at", "copy.user_id", "copy.text"), out, batch_id)
+
+    return _start(first, "update", checkpoint, trigger, write_new)
 
 
 def read_dedup(spark: SparkSession, out: str) -> DataFrame:
