@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from bisect import bisect_right
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,12 +52,14 @@ _NUMBER_DOT = r"\s*+[\[({<]\s*+(?:dot|punkt|point|punto|\.)\s*+[\])}>]\s*+|\s++(
 # Numbers of which some digits or dots are disguised; the parts are one item or what stands between two.
 MIXED_RUN = re.compile(rf"(?i)\b(?:plus[ -]+)?(?:{_DIGIT_ONLY}|[0-9]+)\b(?:(?:{_NUMBER_DOT}|[ -]|\.)(?:{_DIGIT_ONLY}|[0-9]+)\b)+")
 MIXED_PART = re.compile(rf"(?i)(?P<dot>{_NUMBER_DOT})|(?P<plus>plus[ -]+)|(?P<word>{_DIGIT_ONLY})|(?P<number>[0-9]+)")
-AT_SIGN = r"(?:\s*[\[({<]\s*(?:at|@|arroba)\s*[\])}>]\s*|\s+(?:at|arroba)\s+)"
-DOT_SIGN = r"(?:\s*[\[({<]\s*(?:dot|punkt|point|punto|\.)\s*[\])}>]\s*|\s+(?:dot|punkt|punto)\s+)"
-DISGUISED_EMAIL = re.compile(
-    rf"(?i)(?<![A-Za-z0-9_%+-])[A-Za-z0-9_%+-]{{1,64}}(?:(?:\.|{DOT_SIGN})[A-Za-z0-9_%+-]{{1,64}}){{0,3}}(?:{AT_SIGN}|@)[A-Za-z0-9-]{{1,64}}(?:(?:\.|{DOT_SIGN})[A-Za-z0-9-]{{1,64}}){{1,5}}"
-)
-DISGUISED_DOMAIN = re.compile(rf"(?i)(?:{AT_SIGN}|@)[A-Za-z0-9-]{{1,64}}(?:\.|{DOT_SIGN})[A-Za-z0-9-]")
+# A sign takes the white space around it; none starts inside white space, so long white space is read once.
+AT_SIGN = r"(?:(?<!\s)\s*+[\[({<]\s*+(?:at|@|arroba)\s*+[\])}>]\s*+|(?<!\s)\s++(?:at|arroba)\s++)"
+DOT_SIGN = r"(?:(?<!\s)\s*+[\[({<]\s*+(?:dot|punkt|point|punto|\.)\s*+[\])}>]\s*+|(?<!\s)\s++(?:dot|punkt|punto)\s++)"
+_DOMAIN_REST = rf"[A-Za-z0-9-]++(?:(?:\.|{DOT_SIGN})[A-Za-z0-9-]++)++"
+DISGUISED_LOCAL = re.compile(rf"(?i)[A-Za-z0-9_%+-]++(?:(?:\.|{DOT_SIGN})[A-Za-z0-9_%+-]++)*+")
+DISGUISED_DOMAIN = re.compile(rf"(?i)(?P<at>{AT_SIGN}|@){_DOMAIN_REST}")
+# Last parts of domains that are no common words. After an ``at`` without brackets, a written dot may just end a sentence.
+DOMAIN_ENDS = frozenset("com net org edu gov info biz io br ch eu fr mx nl pt uk".split())
 WORD = re.compile(r"[^\W\d_]+")
 SIGN_WORDS = frozenset(("at", "arroba", "dot", "punkt", "punto", "point"))
 BRACKETED_SIGN = re.compile(r"[\[({<]\s*[.@]\s*[\])}>]")
@@ -106,25 +108,54 @@ def _plain_letter(char: str) -> str:
     return same if len(same) == 1 and same.isascii() else char
 
 
+class Places:
+    """Spans (start, end, ...) that lie apart from each other."""
+
+    def __init__(self, spans: Iterable[tuple]):
+        ordered = sorted((s[0], s[1]) for s in spans)
+        self.starts, self.ends = [s[0] for s in ordered], [s[1] for s in ordered]
+
+    def meet(self, start: int, end: int) -> bool:
+        """Whether any of them overlaps the given span."""
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
+
+
+def _email_changes(text: str) -> list[tuple[int, int, str]]:
+    """The disguised signs of e-mail addresses."""
+    changes, at = [], 0
+    while local := DISGUISED_LOCAL.search(text, at):
+        at = local.end()
+        domain = DISGUISED_DOMAIN.match(text, at)
+        if not domain:
+            continue
+        at = domain.end()
+        signs = list(EMAIL_SIGN.finditer(text, local.start(), at))
+        bare = domain["at"].strip().isalpha()
+        if bare and signs[-1].start() <= local.end() and text[:at].rpartition(".")[2].lower() not in DOMAIN_ENDS:
+            continue
+        changes += [(s.start(), s.end(), "@" if s[1] else ".") for s in signs]
+    return changes
+
+
 def _rewritings(text: str) -> list[tuple[int, int, str]]:
     """Places to replace, in order and apart from each other."""
     changes, words = [], WORD.findall(text.lower())
     signs = not SIGN_WORDS.isdisjoint(words) or BRACKETED_SIGN.search(text)
     if signs and DISGUISED_DOMAIN.search(text):
-        for m in DISGUISED_EMAIL.finditer(text):
-            changes += [(s.start(), s.end(), "@" if s[1] else ".") for s in EMAIL_SIGN.finditer(text, m.start(), m.end())]
+        changes += _email_changes(text)
     spelled = sum(map(SPELLED_DIGITS.__contains__, words))
-    taken = list(changes)
+    taken = Places(changes)
     for m in SPELLED_RUN.finditer(text) if spelled >= 3 else ():
-        if any(a < m.end() and m.start() < b for a, b, _ in taken):
+        if taken.meet(m.start(), m.end()):
             continue
         digits = "".join(SPELLED_DIGITS.get(x[0].lower(), x[0]) for x in SPELLED_ITEM.finditer(m[0]))
         if len(WORD.findall(m[0])) >= 3:
             changes.append((m.start(), m.end(), digits))
     if spelled or signs:
-        taken = list(changes)
+        taken = Places(changes)
         for m in MIXED_RUN.finditer(text):
-            if not any(a < m.end() and m.start() < b for a, b, _ in taken):
+            if not taken.meet(m.start(), m.end()):
                 changes += _mixed_changes(text, m.start(), m.end())
     return sorted(changes)
 
@@ -189,7 +220,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
             rows = []
             for text in frame["text"]:
                 plain = plain_spans(text)
-                more = [s for s in disguised_spans(text) if not any(k == s[1] and a < s[2] and s[0] < b for a, k, b in plain)]
+                held = [Places((a, b) for a, k, b in plain if k == kind) for kind in range(len(KINDS))]
+                more = [(a, k, b) for a, k, b in disguised_spans(text) if not held[k].meet(a, b)]
                 spans = sorted([(*s, True) for s in plain] + [(*s, False) for s in more])
                 rows.append([dict(zip(("start", "kind", "end", "plain"), s, strict=True)) for s in spans])
             yield pd.DataFrame({"doc_id": frame["doc_id"], "spans": rows})
