@@ -14,7 +14,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from vigia.llm.frames import id_and_text, read_documents, stored
 
@@ -68,18 +67,13 @@ def exact_duplicates(docs: DataFrame, counters: int = 1000) -> DataFrame:
         id_and_text(docs).select("doc_id", F.length("text").alias("length"), F.sha2(bare, 256).alias("text_sha256")), "digests"
     )
     frequent = frequent_values(digests, "text_sha256", counters)
-    winners = stored(
-        digests.join(F.broadcast(frequent), "text_sha256")
-        .groupBy("text_sha256")
-        .agg(F.min(_first_choice()).alias("best"), F.count("*").alias("group_size")),
-        "frequent-winners",
-    )
-    marked = digests.join(F.broadcast(winners), "text_sha256", "left")
-    group = Window.partitionBy("text_sha256")
-    rest = digests.join(F.broadcast(winners), "text_sha256", "left_anti").select(
-        "*", F.min(_first_choice()).over(group).alias("best"), F.count("*").over(group).alias("group_size")
-    )
-    return marked.filter("group_size IS NOT NULL").unionByName(rest).select(
+    choice = [F.min(_first_choice()).alias("best"), F.count("*").alias("group_size")]
+    winners = stored(digests.join(F.broadcast(frequent), "text_sha256").groupBy("text_sha256").agg(*choice), "frequent-winners")
+    marked = digests.join(F.broadcast(winners), "text_sha256")
+    # Groups are counted where they lie and joined back, so that even the largest of them can be split.
+    rest = digests.join(F.broadcast(winners), "text_sha256", "left_anti")
+    rest = rest.join(rest.groupBy("text_sha256").agg(*choice), "text_sha256")
+    return marked.unionByName(rest).select(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         "group_size",
