@@ -15,7 +15,7 @@ import pytest
 
 from vigia.session import build_session
 
-TABLES = ("statuses", "tweets", "users", "places", "tweet_lines", "user_lines")
+TABLES = ("statuses", "tweets", "users", "places", "tweet_lines", "user_lines", "feed_posts")
 
 
 def data_dir(scale: str = "sf0.01") -> str:

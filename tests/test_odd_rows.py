@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from tests.conftest import TABLES, assert_same
-from vigia.plans import graph, ingest, posts, reports, statuses
+from vigia.plans import campaigns, graph, ingest, posts, reports, statuses, subjects
 
 CASES = [
     (reports, ["hourly_volume", "author_volume", "accented_expressions", "tweeting_authors", "term_document_frequency", "common_expressions"]),
@@ -18,6 +18,8 @@ CASES = [
     (posts, ["post_event_times", "uniform_post_times", "amplified_authors", "validate_collected_tweets",
              "post_kind_by_author", "place_dimension", "country_volume"]),
     (ingest, ["ingest_tweets_strict", "daily_export_archive", "user_line_rejects", "delimited_roundtrip"]),
+    (campaigns, ["mention_pile_ons", "coordinated_spreaders"]),
+    (subjects, ["lexicon_candidates"]),
 ]
 
 
