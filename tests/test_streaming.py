@@ -4,7 +4,7 @@ import collections
 import random
 
 import pytest
-from pyspark.sql import Row
+from pyspark.sql import Observation, Row
 from pyspark.sql import functions as F
 
 from vigia.operators import entities
@@ -258,6 +258,16 @@ def test_classifier_held_out_accuracy(spark, folder):
     assert scored.select("id").distinct().count() == scored.count()
 
 
+def test_classifier_scores_after_an_observed_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    rows = [(i, "estupro na rua" if i % 2 else "bom dia rua", float(i % 2), "test" if i < 4 else "train") for i in range(20)]
+    posts = spark.createDataFrame(rows, "id long, text string, label double, split string")
+    scored = classifier.score_posts(classifier.train_topic_model(posts), posts).collect()
+    assert len(scored) == 20 and all(r["label"] == r["predicted"] for r in scored)
+
+
 def test_collector_takes_json_payloads_and_phrases(spark):
     # Made-up payloads: a status with a phrase, one without a topic word, a deletion notice and a broken line.
     payloads = [

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.text import UNICODE_WORD, matches_lexicon
+from vigia.session import run_dir
 from vigia.sources.tables import read_statuses
 
 
@@ -44,7 +45,14 @@ def topic_pipeline(features: int = 1 << 18, reg: float = 0.01, iterations: int =
 
 
 def train_topic_model(posts: DataFrame) -> PipelineModel:
-    return topic_pipeline().fit(posts.where(F.col("split") == "train"))
+    """The fitted pipeline, as read back from the shared folder.
+
+    A freshly fitted model holds its training summary and through it the session,
+    which cannot be sent to tasks once any query of the session was observed.
+    """
+    path = run_dir(posts.sparkSession, "topic-model")
+    topic_pipeline().fit(posts.where(F.col("split") == "train")).save(path)
+    return PipelineModel.load(path)
 
 
 def score_posts(model: PipelineModel, posts: DataFrame) -> DataFrame:
