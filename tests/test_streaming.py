@@ -8,7 +8,7 @@ from pyspark.sql import Observation, Row
 from pyspark.sql import functions as F
 
 from vigia.operators import entities
-from vigia.operators.threads import reply_threads
+from vigia.operators.threads import reply_parents, reply_threads
 from vigia.operators.upsert import KeyedTable
 from vigia.operators.windows import hashtag_occurrences, rank_in_window, window_counts
 from vigia.functions.time import parse_offset_time
@@ -250,6 +250,12 @@ def test_reply_threads_against_brute_force(spark):
     assert got == _brute_threads(links)
 
 
+def test_only_replies_take_part_in_the_rounds(spark):
+    rows = [(i, 1 if i in (2, 3) else -1) for i in range(1, 50)] + [(60, 999)]
+    links = reply_parents(spark.createDataFrame(rows, "id long, in_reply_to_status_id long"))
+    assert sorted(map(tuple, links.collect())) == [(2, 1), (3, 1)]
+
+
 def test_classifier_held_out_accuracy(spark, folder):
     scored = classifier.run_topic_post_classifier(spark, folder)
     test = scored.where(F.col("split") == "test")

@@ -1,10 +1,10 @@
 """Reply threads: the root, size and depth of every reply tree, by pointer jumping.
 
-Each status points to its parent. Pointer jumping (Wyllie's list ranking)
-replaces every pointer by its pointer's pointer each round, adding the step
-counts, so every status finds its root and depth in O(log depth) rounds, each
-one join. Parent chains that close into a cycle never reach a root; they are
-found after the rounds that suffice for any acyclic chain, each cycle is
+Each reply points to its parent; statuses without one take no part in the
+rounds. Pointer jumping (Wyllie's list ranking) replaces every pointer by its
+pointer's pointer each round, adding the step counts, so every reply finds its
+root and depth in O(log depth) rounds, each one join. Parent chains that close
+into a cycle never reach a root; they are found after the rounds that suffice for any acyclic chain, each cycle is
 broken at its smallest id (which becomes the root) by the same doubling with
 a running minimum, and the remainder is ranked again. Every round is written
 as a table in the shared folder and read back, which cuts the lineage and
@@ -28,35 +28,30 @@ def _written(df: DataFrame) -> DataFrame:
 
 
 def reply_parents(statuses: DataFrame) -> DataFrame:
-    """(v, p): every distinct id with its parent, or p null when it has none in the table."""
+    """(v, p): every distinct id that has a parent in the table, with that parent."""
     keyed = statuses.where(F.col("id").isNotNull())
-    ids = keyed.select(F.col("id").alias("v")).distinct()
-    largest = keyed.groupBy(F.col("id").alias("v")).agg(F.max("in_reply_to_status_id").alias("p"))
-    linked = largest.where(F.col("p") > 0).join(ids.select(F.col("v").alias("p")), "p").select("v", "p")
-    return ids.join(linked, "v", "left")
+    replies = keyed.where(F.col("in_reply_to_status_id") > 0)
+    largest = replies.groupBy(F.col("id").alias("v")).agg(F.max("in_reply_to_status_id").alias("p"))
+    return largest.join(keyed.select(F.col("id").alias("p")), "p", "left_semi").select("v", "p")
 
 
 def _jump(links: DataFrame, rounds: int) -> DataFrame:
-    """(v, a, d, done): after ``rounds`` doublings, a is the root and d the depth of every done v."""
-    state = _written(
-        links.select(
-            "v",
-            F.coalesce("p", "v").alias("a"),
-            F.when(F.col("p").isNull(), 0).otherwise(1).cast("bigint").alias("d"),
-            F.col("p").isNull().alias("done"),
-        )
-    )
+    """(v, a, d, done): after ``rounds`` doublings, a is the root and d the depth of every done v.
+
+    An ancestor without a link of its own is a root.
+    """
+    state = _written(links.select("v", F.col("p").alias("a"), F.lit(1).cast("bigint").alias("d"), F.lit(False).alias("done")))
     for _ in range(rounds):
         if state.where(~F.col("done")).limit(1).count() == 0:
             break
         hop = state.select(F.col("v").alias("a"), F.col("a").alias("a2"), F.col("d").alias("d2"), F.col("done").alias("done2"))
-        moved = state.join(hop, "a", "left").select(
+        moved = state.where(~F.col("done")).join(hop, "a", "left").select(
             "v",
-            F.when(F.col("done"), F.col("a")).otherwise(F.col("a2")).alias("a"),
-            F.when(F.col("done"), F.col("d")).otherwise(F.col("d") + F.col("d2")).alias("d"),
-            (F.col("done") | F.col("done2")).alias("done"),
+            F.coalesce("a2", "a").alias("a"),
+            (F.col("d") + F.coalesce("d2", F.lit(0))).alias("d"),
+            F.coalesce("done2", F.lit(True)).alias("done"),
         )
-        state = _written(moved)
+        state = _written(state.where("done").unionByName(moved))
     return state
 
 
@@ -89,13 +84,8 @@ def reply_threads(statuses: DataFrame) -> DataFrame:
     if stuck.limit(1).count() > 0:
         cyclic = _written(links.join(stuck, "v"))
         minimum = _cycle_minimum(cyclic, rounds)
-        heads = minimum.where(F.col("c") == F.col("m")).select(F.col("c").alias("v"), F.lit(True).alias("head"))
-        broken = cyclic.join(heads, "v", "left").select(
-            "v", F.when(F.col("head"), F.lit(None)).otherwise(F.col("p")).alias("p")
-        )
+        heads = minimum.where(F.col("c") == F.col("m")).select(F.col("c").alias("v"))
+        broken = cyclic.join(heads, "v", "left_anti")
         state = state.where(F.col("done")).unionByName(_jump(broken, rounds))
-    return (
-        state.groupBy(F.col("a").alias("root_id"))
-        .agg(F.count(F.lit(1)).alias("size"), F.max("d").cast("int").alias("depth"))
-        .where(F.col("size") > 1)
-    )
+    # The root has no link and so no row of its own.
+    return state.groupBy(F.col("a").alias("root_id")).agg((F.count(F.lit(1)) + 1).alias("size"), F.max("d").cast("int").alias("depth"))
