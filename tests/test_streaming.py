@@ -290,6 +290,12 @@ def test_collector_takes_json_payloads_and_phrases(spark):
     assert [r["screen_name"] for r in collector.read_collected(spark, out, "users").collect()] == ["ana"]
 
 
+def test_phrase_rule_makes_the_words_once_per_row(spark, capsys):
+    statuses = spark.range(1).select("id", F.col("id").cast("string").alias("text")).repartition(1)
+    entities.matching(statuses, phrases=True).explain()
+    assert capsys.readouterr().out.count("regexp_replace") == 1
+
+
 def test_feed_has_three_exits(spark):
     # Made-up messages: two statuses, a deletion notice, a torn status, a number out of range, a limit notice and a blank line.
     messages = [

@@ -22,8 +22,8 @@ def matching(statuses: DataFrame, terms: Iterable[str] = LEXICON, phrases: bool
     punctuation surrounds them; only so can entries of several words match.
     """
     if phrases:
-        padded = statuses.select("*", padded_words("text").alias("_padded"))
-        return padded.where(F.size(lexicon_phrases_in("_padded", tuple(terms))) > 0).drop("_padded")
+        # As an array's element the words are made once per row. Spark would copy a column into each comparison of the filter.
+        return statuses.where(F.exists(F.array(padded_words("text")), lambda words: F.size(lexicon_phrases_in(words, tuple(terms))) > 0))
     return statuses.where(matches_lexicon("text", tuple(terms)))
 
 
