@@ -12,6 +12,7 @@ from vigia.operators import graph as G
 from vigia.operators.communities import communities, community_modularity
 from vigia.plans import graph as P
 from vigia.plans.communities import COMMUNITY_TOPIC_PROFILE_SQL, topic_communities, topic_profile
+from vigia.sources.store import store_report
 from vigia.sources.tables import read_table
 
 
@@ -195,6 +196,22 @@ def test_topic_profile(spark, folder, duck):
     assert_same(topic_profile(tweets, circles), duck, COMMUNITY_TOPIC_PROFILE_SQL)
 
 
+def test_communities_keep_vertices_off_the_driver(spark, monkeypatch):
+    """No sweep broadcasts a table of vertices, even one that is small enough."""
+    plans = []
+
+    def store(df, path):
+        plans.append(df._jdf.queryExecution().toString())
+        return store_report(df, path)
+
+    monkeypatch.setattr("vigia.operators.communities.store_report", store)
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 6), (6, 4)], "src bigint, dst bigint")
+    members = communities(edges)
+    for df in (members, community_modularity(edges, members)):
+        plans.append(df._jdf.queryExecution().toString())
+    assert len(plans) > 4 and not [p for p in plans if "BroadcastHashJoin" in p]
+
+
 def test_topic_communities(spark):
     tweets, users = hand_tables(spark)
     got = {r["id"]: (r["screen_name"], r["posts"], r["mentions"], r["community_size"]) for r in topic_communities(tweets, users).collect()}
