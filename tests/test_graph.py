@@ -212,6 +212,18 @@ def test_communities_keep_vertices_off_the_driver(spark, monkeypatch):
     assert len(plans) > 4 and not [p for p in plans if "BroadcastHashJoin" in p]
 
 
+def broadcasts(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin")
+
+
+def test_handle_lookup_keeps_mentions_off_the_driver(spark):
+    """Mentions are not broadcast, even if they are few enough."""
+    tweets, users = hand_tables(spark)
+    index = G.handle_index(users)
+    assert not broadcasts(G.mention_edges(tweets, index)) and not broadcasts(G.co_mentioned_pairs(tweets, index))
+
+
 def test_topic_communities(spark):
     tweets, users = hand_tables(spark)
     got = {r["id"]: (r["screen_name"], r["posts"], r["mentions"], r["community_size"]) for r in topic_communities(tweets, users).collect()}

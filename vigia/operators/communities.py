@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from vigia.operators.graph import both_directions, simple_undirected
+from vigia.operators.graph import both_directions, shuffled, simple_undirected
 from vigia.session import run_dir
 from vigia.sources.store import store_report
 
@@ -28,11 +28,6 @@ def _kept(df: DataFrame) -> DataFrame:
     return store_report(df, run_dir(df.sparkSession, "communities"))
 
 
-def _shuffled(vertices: DataFrame) -> DataFrame:
-    """Keep a table with a row per vertex or community from being broadcast in a join."""
-    return vertices.hint("merge")
-
-
 def _swept(arcs: DataFrame, labels: DataFrame, ends: int) -> tuple[DataFrame, float]:
     """The labels after one sweep, and the modularity of those before it, links inside vertices left out.
 
@@ -42,10 +37,10 @@ def _swept(arcs: DataFrame, labels: DataFrame, ends: int) -> tuple[DataFrame, fl
     ends * (links to c) - k * (degrees in c).
     """
     totals = labels.groupBy("c").agg(F.sum("k").alias("total"))
-    placed = labels.join(_shuffled(totals), "c").withColumn("alone", F.col("k") == F.col("total"))
+    placed = labels.join(shuffled(totals), "c").withColumn("alone", F.col("k") == F.col("total"))
     target = placed.select(F.col("v").alias("u"), "c", "sweep", "total", "alone")
     options = (
-        arcs.join(_shuffled(target), "u")
+        arcs.join(shuffled(target), "u")
         .select("v", "c", "k", "sweep", "total", "alone", "w", F.lit(False).alias("own"))
         .union(placed.select("v", "c", "k", "sweep", "total", "alone", F.lit(0).cast("bigint"), F.lit(True)))
         .groupBy("v", "c")
@@ -99,7 +94,7 @@ def communities(edges: DataFrame, least_gain: float = 0.005) -> DataFrame:
     links = simple_undirected(edges).select("a", "b", F.lit(1).cast("bigint").alias("w"))
     sides = both_directions(links, "w")
     labels = _kept(sides.groupBy("v").agg(F.sum("w").alias("k")).select("v", F.col("v").alias("c"), "k", F.lit(0).alias("sweep")))
-    first = arcs = _kept(sides.join(_shuffled(labels.select("v", "k")), "v"))
+    first = arcs = _kept(sides.join(shuffled(labels.select("v", "k")), "v"))
     ends = arcs.count()
     members, best, inside = labels.select("v", "c"), -1.0, 0.0
     while ends:
@@ -108,18 +103,18 @@ def communities(edges: DataFrame, least_gain: float = 0.005) -> DataFrame:
             break
         best = quality + inside
         place = labels.select("v", "c")
-        members = _kept(members.withColumnRenamed("c", "at").join(_shuffled(place.toDF("at", "c")), "at").select("v", "c"))
+        members = _kept(members.withColumnRenamed("c", "at").join(shuffled(place.toDF("at", "c")), "at").select("v", "c"))
         labels = _kept(labels.groupBy("c").agg(F.sum("k").alias("k")).select(F.col("c").alias("v"), "c", "k", F.lit(0).alias("sweep")))
-        joined = arcs.select("v", "u", "w").join(_shuffled(place.toDF("v", "a")), "v").join(_shuffled(place.toDF("u", "b")), "u").where("a != b")
+        joined = arcs.select("v", "u", "w").join(shuffled(place.toDF("v", "a")), "v").join(shuffled(place.toDF("u", "b")), "u").where("a != b")
         joined = joined.groupBy(F.col("a").alias("v"), F.col("b").alias("u")).agg(F.sum("w").alias("w"))
-        arcs = _kept(joined.join(_shuffled(labels.select("v", "k")), "v"))
+        arcs = _kept(joined.join(shuffled(labels.select("v", "k")), "v"))
         inside = 1 - (arcs.agg(F.sum("w")).first()[0] or 0) / ends
     if ends:
         degrees = first.select("v", "k").distinct()
-        start = _kept(members.join(_shuffled(degrees), "v").select("v", "c", "k", F.lit(1).alias("sweep")))
+        start = _kept(members.join(shuffled(degrees), "v").select("v", "c", "k", F.lit(1).alias("sweep")))
         members = _settled(first, start, ends, least_gain / 10)[0]
     groups = members.groupBy("c").agg(F.min("v").alias("community_id"), F.count(F.lit(1)).alias("community_size"))
-    return members.join(_shuffled(groups), "c").select(F.col("v").alias("id"), "community_id", "community_size")
+    return members.join(shuffled(groups), "c").select(F.col("v").alias("id"), "community_id", "community_size")
 
 
 def community_modularity(edges: DataFrame, members: DataFrame) -> DataFrame:
@@ -127,12 +122,12 @@ def community_modularity(edges: DataFrame, members: DataFrame) -> DataFrame:
     links = simple_undirected(edges)
     m = float(links.count())
     label = members.select("id", "community_id")
-    named = links.join(_shuffled(label.toDF("a", "ca")), "a").join(_shuffled(label.toDF("b", "cb")), "b")
+    named = links.join(shuffled(label.toDF("a", "ca")), "a").join(shuffled(label.toDF("b", "cb")), "b")
     inner = named.where("ca = cb").groupBy(F.col("ca").alias("community_id")).agg(F.count(F.lit(1)).alias("inner_links"))
     ends = named.select(F.explode(F.array("ca", "cb")).alias("community_id")).groupBy("community_id").agg(F.count(F.lit(1)).alias("degree_sum"))
     sizes = members.groupBy("community_id").agg(F.count(F.lit(1)).alias("community_size"))
     links_in = F.coalesce("inner_links", F.lit(0))
-    return sizes.join(_shuffled(ends), "community_id").join(_shuffled(inner), "community_id", "left").select(
+    return sizes.join(shuffled(ends), "community_id").join(shuffled(inner), "community_id", "left").select(
         "community_id", "community_size", links_in.alias("inner_links"), "degree_sum",
         (links_in / m - F.pow(F.col("degree_sum") / (2 * m), F.lit(2.0))).alias("modularity"),
     )

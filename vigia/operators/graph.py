@@ -2,8 +2,7 @@
 
 Vertices are user ids; an edge runs from a post's author to each user the
 post mentions by handle. Nothing is collected into the driver: the handle
-lookup is a join (adaptive execution broadcasts it only when its shuffle
-statistics prove it small, and splits a hot handle's partition otherwise),
+lookup is a shuffled join (adaptive execution splits a hot handle's partition),
 and iterative algorithms keep their state in DataFrames whose lineage is cut
 by checkpoints in the shared folder.
 """
@@ -20,6 +19,15 @@ from vigia.schemas import USER_COLUMNS
 from vigia.session import shared_dir
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Keep a table that grows with the users or posts from being broadcast in a join.
+
+    A broadcast passes through the driver unpacked, many times the size by which
+    Spark judges it small.
+    """
+    return table.hint("merge")
+
+
 def handle_index(users: DataFrame) -> DataFrame:
     """One row per '@' + lower(screen_name); the largest id wins a shared handle."""
     named = users.where(F.col("id").isNotNull() & F.col("screen_name").isNotNull())
@@ -35,7 +43,7 @@ def mention_edges(tweets: DataFrame, index: DataFrame, with_text: bool = True) -
     mentions = tweets.where(F.col("user_id").isNotNull() & F.col("text").isNotNull()).select(
         *cols, F.explode(mention_handles("text")).alias("handle")
     )
-    joined = mentions.join(index, "handle")
+    joined = mentions.join(shuffled(index), "handle")
     out = [F.col("user_id").alias("src"), F.col("id").alias("dst")] + ([F.col("text")] if with_text else [])
     return joined.select(*out)
 
@@ -124,7 +132,7 @@ def co_mentioned_pairs(tweets: DataFrame, index: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("row"), "text"
     )
     keyed = numbered.select("row", F.explode(mention_handles("text")).alias("handle"))
-    resolved = keyed.join(index, "handle").groupBy("row").agg(F.array_sort(F.collect_set("id")).alias("ids"))
+    resolved = keyed.join(shuffled(index), "handle").groupBy("row").agg(F.array_sort(F.collect_set("id")).alias("ids"))
     pairs = resolved.select(
         F.explode(
             F.flatten(
