@@ -224,6 +224,13 @@ def test_handle_lookup_keeps_mentions_off_the_driver(spark):
     assert not broadcasts(G.mention_edges(tweets, index)) and not broadcasts(G.co_mentioned_pairs(tweets, index))
 
 
+def test_topics_keep_members_off_the_driver(spark):
+    """Members of communities are not broadcast, even if they are few enough."""
+    tweets, users = hand_tables(spark)
+    members = users.select("id", F.lit(1).alias("community_id")).distinct()
+    assert not broadcasts(topic_profile(tweets, members)) and not broadcasts(topic_communities(tweets, users))
+
+
 def test_topic_communities(spark):
     tweets, users = hand_tables(spark)
     got = {r["id"]: (r["screen_name"], r["posts"], r["mentions"], r["community_size"]) for r in topic_communities(tweets, users).collect()}

@@ -33,7 +33,7 @@ def topic_profile(tweets: DataFrame, members: DataFrame) -> DataFrame:
     terms = F.concat(F.array(F.lit("")), F.coalesce(lexicon_phrases_in("words"), F.array()))
     posts = written.select("user_id", "id", F.explode(terms).alias("term")).distinct()
     by_author = posts.groupBy(F.col("user_id").alias("id"), "term").agg(F.count(F.lit(1)).alias("posts"))
-    counts = by_author.join(members.select("id", "community_id"), "id").groupBy("community_id", "term").agg(F.sum("posts").alias("posts"))
+    counts = by_author.join(graph.shuffled(members.select("id", "community_id")), "id").groupBy("community_id", "term").agg(F.sum("posts").alias("posts"))
     every = F.max(F.when(F.col("term") == "", F.col("posts"))).over(Window.partitionBy("community_id"))
     return counts.withColumn("share", F.col("posts") / every).where("term != ''").select("community_id", "term", "posts", "share")
 
@@ -64,7 +64,9 @@ def topic_communities(tweets: DataFrame, users: DataFrame) -> DataFrame:
     names = graph.graph_vertices(users).select("id", "screen_name")
     posts = tweets.select("user_id", "id").distinct().groupBy("user_id").agg(F.count("id").alias("posts")).withColumnRenamed("user_id", "id")
     mentions = graph.in_degrees(edges.where("src != dst")).withColumnRenamed("in_degree", "mentions")
-    joined = communities(edges).join(names, "id", "left").join(posts, "id", "left").join(mentions, "id", "left")
+    joined = communities(edges)
+    for more in (names, posts, mentions):
+        joined = joined.join(graph.shuffled(more), "id", "left")
     return joined.select(
         "id", "community_id", "community_size", "screen_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("posts", "mentions")]
     )
